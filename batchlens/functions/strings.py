@@ -22,7 +22,7 @@ def java_split(text: Column, sep: str = " ") -> Column:
     if len(sep) != 1:
         raise ValueError("java_split takes a one-character separator")
     esc = "\\" + sep if not sep.isalnum() else sep
-    stripped = F.regexp_replace(text, f"{esc}+\\z", "")
+    stripped = F.rtrim(text, F.lit(sep))
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
