@@ -234,4 +234,18 @@ def apply_changes(
     classified = classify_changes(changes, families)
     valid = classified.filter(F.col("reason").isNull()).drop("reason")
     rejected = classified.filter(F.col("reason").isNotNull())
-    return resolve_cells(cells, latest_events(valid)), rejected
+    return resolve_touched(cells, latest_events(valid)), rejected
+
+
+def resolve_touched(cells: DataFrame, events: DataFrame) -> DataFrame:
+    """Like :func:`resolve_cells`, but only rows named by an event go through the resolution.
+
+    The store is split by a semi and an anti join on the touched row keys
+    (a set the size of the change batch, which adaptive execution can
+    broadcast), so rows no change names pass through without the full
+    outer join.
+    """
+    touched = events.select("rowkey").distinct()
+    affected = cells.join(touched, "rowkey", "left_semi")
+    untouched = cells.join(touched, "rowkey", "left_anti").select(*CELL_COLUMNS)
+    return resolve_cells(affected, events).unionByName(untouched)
