@@ -38,10 +38,16 @@ def tokenize_whole(docs: DataFrame) -> DataFrame:
 
 
 def first_tokens(docs: DataFrame) -> DataFrame:
-    """``(doc, word)``: the first line-then-space token of each document that has one."""
-    lines = docs.select("doc", F.posexplode(text_lines(F.col("text"))).alias("line_no", "line"))
-    tokens = lines.select("doc", "line_no", F.posexplode(java_split(F.col("line"), " ")).alias("pos", "word"))
-    return tokens.groupBy("doc").agg(F.min_by("word", F.struct("line_no", "pos")).alias("word"))
+    """``(doc, word)``: the first line-then-space token of each document that has one.
+
+    A line yields no token only when it is made of spaces, so the first token
+    is the first token of the first other line; one projection per document,
+    with no explode and no grouping.
+    """
+    lines = text_lines(F.col("text"))
+    with_tokens = F.filter(lines, lambda line: (line == "") | (F.rtrim(line) != ""))
+    first = F.get(java_split(F.get(with_tokens, 0), " "), 0)
+    return docs.select("doc", first.alias("word")).filter(F.col("word").isNotNull())
 
 
 def term_frequencies(tokens: DataFrame) -> DataFrame:

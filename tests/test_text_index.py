@@ -102,3 +102,9 @@ def test_index_job_reads_folder(spark, tmp_dir):
     assert mapped["q"] == "(q,Map(0 -> 2, 1 -> 1))"
     tupled = {r.word: r.line for r in P.index_job(spark, folder, "tuple").collect()}
     assert tupled["p\nq"] == "(p\nq,[(a b+c%[x]|y.txt,1)])"
+
+
+def test_first_tokens_skip_lines_of_spaces(spark):
+    docs = _docs(spark, [("a", "   \n  x y"), ("b", "\nz"), ("c", "   "), ("d", ""), ("e", " q"), ("f", "w\r\nv")])
+    got = {r.doc: r.word for r in X.first_tokens(docs).collect()}
+    assert got == {"a": "", "b": "", "e": "", "f": "w"}
