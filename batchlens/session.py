@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,13 +13,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs keep staging tables, stream checkpoints and result tables below it, so
     that every executor sees them and they survive the loss of an executor.
+    A checkpoint folder set on the context counts too. Only a local-mode
+    session, where the machine is the whole cluster, may go without one: it
+    gets a fresh temporary folder as its checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder that every "
-            "executor can reach (HDFS, object store or a shared mount)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder that every "
+                "executor can reach (HDFS, object store or a shared mount)"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="batchlens-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
