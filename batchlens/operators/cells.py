@@ -144,10 +144,12 @@ def cells_put(
     families: Iterable[str] = DEFAULT_FAMILIES,
 ) -> DataFrame:
     """Insert or replace one cell."""
-    spark = cells.sparkSession
-    put = spark.createDataFrame(
-        [(0, rowkey, family, qualifier, value)],
-        "seq bigint, rowkey string, family string, qualifier string, value string",
+    put = cells.sparkSession.range(1).select(
+        F.lit(0).cast("bigint").alias("seq"),
+        F.lit(rowkey).cast("string").alias("rowkey"),
+        F.lit(family).cast("string").alias("family"),
+        F.lit(qualifier).cast("string").alias("qualifier"),
+        F.lit(value).cast("string").alias("value"),
     )
     return cells_put_batch(cells, put, families)
 

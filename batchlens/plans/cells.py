@@ -242,7 +242,7 @@ def cells_rejected_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cells_get_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows asked by key (a fixed few plus every changed row) as cell maps."""
-    fixed = spark.createDataFrame([(k,) for k in ["1", "2", "5", "10", "99999999999"]], "rowkey string")
+    fixed = spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in ["1", "2", "5", "10", "99999999999"]])).alias("rowkey"))
     keys = fixed.unionByName(changes_table(spark, tables_dir).select("rowkey"))
     return C.cells_get(cells_table(spark, tables_dir), keys)
 

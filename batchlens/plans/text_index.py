@@ -73,9 +73,7 @@ def index_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_word_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings of each document's first token, plus one word absent from the corpus."""
     docs = corpus(spark, tables_dir)
-    asked = X.first_tokens(docs).select("word").unionByName(
-        spark.createDataFrame([("zzzabsent",)], "word string")
-    )
+    asked = X.first_tokens(docs).select("word").unionByName(spark.range(1).select(F.lit("zzzabsent").alias("word")))
     return X.lookup_words(X.term_frequencies(X.tokenize_lines(docs)), asked)
 
 
