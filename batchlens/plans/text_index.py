@@ -14,6 +14,71 @@ from batchlens.session import fresh_path
 from batchlens.sources import read_documents, write_text
 
 
+# The tokenizers, counts and report lines stated in DuckDB SQL over corpus_files.
+_SPLIT_SPACES = (
+    "CASE WHEN {x} = '' THEN ['']::VARCHAR[] WHEN rtrim({x}, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim({x}, ' '), ' ') END"
+)
+_LINES = (
+    "CASE WHEN text = '' THEN []::VARCHAR[] "
+    "WHEN regexp_matches(text, '[\\r\\n]$') THEN list_slice(regexp_split_to_array(text, '\\r\\n|\\r|\\n'), 1, "
+    "len(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) - 1) "
+    "ELSE regexp_split_to_array(text, '\\r\\n|\\r|\\n') END"
+)
+_ALL_DOCS = "SELECT file_name AS doc, content AS text FROM corpus_files"
+_ELIGIBLE_DOCS = _ALL_DOCS + " WHERE NOT regexp_matches(file_name, '^[_.]') AND content <> ''"
+
+
+def _line_tokens(docs: str) -> str:
+    lines = f"SELECT doc, unnest({_LINES}) AS line FROM ({docs})"
+    return f"SELECT doc, unnest({_SPLIT_SPACES.format(x='line')}) AS word FROM ({lines})"
+
+
+def _whole_tokens(docs: str) -> str:
+    return f"SELECT doc, unnest({_SPLIT_SPACES.format(x='text')}) AS word FROM ({docs})"
+
+
+def _tf(tokens: str) -> str:
+    return f"SELECT word, doc, count(*) AS tf FROM ({tokens}) GROUP BY word, doc"
+
+
+def _pairs_line(tokens: str, head: str, pair: str, sep: str, tail: str) -> str:
+    return (
+        f"SELECT word, {head} || string_agg({pair}, '{sep}' ORDER BY doc) || {tail} AS line "
+        f"FROM ({_tf(tokens)}) GROUP BY word"
+    )
+
+
+READ_DOCUMENTS_SQL = _ELIGIBLE_DOCS
+READ_LINES_SQL = f"""
+SELECT doc, CAST(unnest(range(len(lines))) AS BIGINT) AS line_no, unnest(lines) AS line
+FROM (SELECT doc, {_LINES} AS lines FROM ({_ELIGIBLE_DOCS}))
+"""
+TOKENIZE_LINES_SQL = _line_tokens(_ALL_DOCS)
+TOKENIZE_WHOLE_SQL = _whole_tokens(_ALL_DOCS)
+TERM_FREQUENCIES_SQL = _tf(_line_tokens(_ALL_DOCS))
+INDEX_TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, word) AS INTEGER) AS rank, word, total, df
+FROM (SELECT word, sum(tf)::BIGINT AS total, count(*) AS df FROM ({TERM_FREQUENCIES_SQL}) GROUP BY word)
+ORDER BY total DESC, word LIMIT 20
+"""
+INDEX_BRACES_JOB_SQL = _pairs_line(
+    _line_tokens(_ELIGIBLE_DOCS), "'\"' || word || '\" : {'", "'(' || doc || ',' || tf || ')'", ", ", "'}'"
+)
+INDEX_TUPLE_JOB_SQL = _pairs_line(
+    _whole_tokens(_ELIGIBLE_DOCS), "'(' || word || ',['", "'(' || doc || ',' || tf || ')'", ", ", "'])'"
+)
+INDEX_SPACED_JOB_SQL = _pairs_line(
+    _whole_tokens(_ELIGIBLE_DOCS), "'\"' || word || '\": {'", "'(' || doc || ', ' || tf || ')'", ",", "'}'"
+)
+INDEX_NUMBERED_JOB_SQL = f"""
+WITH n AS (SELECT doc, row_number() OVER (ORDER BY doc) - 1 AS no FROM ({_ELIGIBLE_DOCS})),
+t AS (SELECT word, no, tf FROM ({_tf(_line_tokens(_ELIGIBLE_DOCS))}) JOIN n USING (doc))
+SELECT word, '(' || word || ',Map(' || string_agg(no || ' -> ' || tf, ', ' ORDER BY no) || '))' AS line
+FROM t GROUP BY word
+"""
+
+
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus as ``(doc, text)``: every row of corpus_files."""
     files = spark.read.parquet(f"{tables_dir}/corpus_files.parquet")

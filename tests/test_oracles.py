@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from batchlens.plans import cells, lookup, ratings, relational, sketches, tables, traffic, transfer
+from batchlens.plans import cells, lookup, ratings, relational, sketches, tables, text_index, traffic, transfer
 
-TABLES = ["flow_log", "media_visits", "viewers", "movies", "ratings", "cells", "cell_changes",
+TABLES = ["corpus_files", "flow_log", "media_visits", "viewers", "movies", "ratings", "cells", "cell_changes",
           "student_directory", "lookup_requests", "tree_entries", "employees"]
 
 CASES = [
@@ -17,6 +17,10 @@ CASES = [
     (traffic.traffic_with_total, traffic.TRAFFIC_WITH_TOTAL_SQL),
     (traffic.traffic_by_phone, traffic.TRAFFIC_BY_PHONE_SQL),
     (traffic.traffic_top_phones, traffic.TRAFFIC_TOP_PHONES_SQL),
+    (text_index.tokenize_lines, text_index.TOKENIZE_LINES_SQL),
+    (text_index.tokenize_whole, text_index.TOKENIZE_WHOLE_SQL),
+    (text_index.term_frequencies, text_index.TERM_FREQUENCIES_SQL),
+    (text_index.index_top_words, text_index.INDEX_TOP_WORDS_SQL),
     (ratings.rating_by_age, ratings.RATING_BY_AGE_SQL),
     (ratings.top_movies_by_gender, ratings.TOP_MOVIES_BY_GENDER_SQL),
     (ratings.most_active_reviewer, ratings.MOST_ACTIVE_REVIEWER_SQL),
