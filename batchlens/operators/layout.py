@@ -10,6 +10,7 @@ overwritten in the same job.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +80,10 @@ def auto_file_count(total_bytes: int, target_bytes: int = FILE_BYTES) -> int:
     return max(1, total_bytes // target_bytes)
 
 
-def _stage_name(table: str) -> str:
-    db = table.rsplit(".", 1)[0] + "." if "." in table else ""
-    return db + fresh_table_name("compact_stage")
+def stage_name(table: str) -> str:
+    """The staging table of ``table``: same database, fixed suffix, so a rerun finds it."""
+    db, _, name = table.rpartition(".")
+    return f"{db + '.' if db else ''}{name}__compact_stage"
 
 
 def compact_table(spark: SparkSession, table: str, num_files: int) -> tuple[int, int]:
@@ -90,14 +92,16 @@ def compact_table(spark: SparkSession, table: str, num_files: int) -> tuple[int,
     The rows are staged in a table and counted against the source; the table
     is then overwritten from the stage, keeping its name, format, schema,
     partitioning and properties, and the stage is dropped. If the overwrite
-    fails the stage stays for a rerun. Returns ``(files_before, files_after)``.
+    fails the stage stays, and the next run overwrites from it instead of
+    staging the half-written table again. Returns ``(files_before, files_after)``.
     """
     source = spark.table(table)
     before = len(source.inputFiles())
-    stage = _stage_name(table)
-    source.write.format("parquet").saveAsTable(stage)
-    if spark.table(stage).count() != source.count():
-        raise RuntimeError(f"staging {table} into {stage} lost rows; stage kept")
+    stage = stage_name(table)
+    if not spark.catalog.tableExists(stage):
+        source.write.format("parquet").saveAsTable(stage)
+        if spark.table(stage).count() != source.count():
+            raise RuntimeError(f"staging {table} into {stage} lost rows; stage kept")
     spark.table(stage).repartition(num_files).write.insertInto(table, overwrite=True)
     spark.sql(f"REFRESH TABLE {table}")
     after = len(spark.table(table).inputFiles())
@@ -118,10 +122,12 @@ def compact_partition(
     cond = F.lit(True)
     for k, v in partition.items():
         cond = cond & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
-    stage = _stage_name(table)
-    source.filter(cond).drop(*keys).write.format("parquet").saveAsTable(stage)
-    if spark.table(stage).count() != source.filter(cond).count():
-        raise RuntimeError(f"staging a partition of {table} into {stage} lost rows; stage kept")
+    spec_text = "_".join(f"{k}_{v}" for k, v in partition.items())
+    stage = stage_name(table) + "_" + re.sub(r"\W", "_", spec_text)
+    if not spark.catalog.tableExists(stage):
+        source.filter(cond).drop(*keys).write.format("parquet").saveAsTable(stage)
+        if spark.table(stage).count() != source.filter(cond).count():
+            raise RuntimeError(f"staging a partition of {table} into {stage} lost rows; stage kept")
     view = fresh_table_name("compact_view")
     spark.table(stage).repartition(num_files).createOrReplaceTempView(view)
     spec = ", ".join(f"`{k}` = {_literal(v)}" for k, v in partition.items())

@@ -71,3 +71,15 @@ def test_insert_single_file_and_coalesce(spark, tables, tmp_dir):
     spark.read.parquet(f"{tables}/ratings.parquet").repartition(12).write.parquet(f"{tmp_dir}/r12")
     merged = P.coalesce_files(spark, f"{tmp_dir}/r12", 4).first()
     assert merged.rows_written == 2000 and 1 <= merged.files <= 4
+
+
+def test_compaction_rerun_finishes_from_kept_stage(spark, tables):
+    name = f"{work_database(spark)}.kept"
+    ratings = spark.read.parquet(f"{tables}/ratings.parquet")
+    ratings.repartition(10).write.format("parquet").saveAsTable(name)
+    # a run that staged the rows and then failed before overwriting
+    spark.table(name).write.format("parquet").saveAsTable(L.stage_name(name))
+    spark.sql(f"TRUNCATE TABLE {name}")
+    before, after = L.compact_table(spark, name, 2)
+    assert after == 2 and spark.table(name).count() == ratings.count()
+    assert not spark.catalog.tableExists(L.stage_name(name))
