@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchlens.functions import checked_add, checked_sum, signed_long, tab_fields
 from batchlens.operators import traffic as T
 from batchlens.operators.lookup import lookup_with_default
-from batchlens.streaming.sinks import batch_writer, simple_schema
+from batchlens.streaming.sinks import keyed_writer, simple_schema
 
 TOTALS_SCHEMA = simple_schema("phone string, upflow bigint, downflow bigint, sumflow bigint")
 HOURLY_SCHEMA = simple_schema(
@@ -60,7 +60,7 @@ def traffic_totals(lines: DataFrame, result: str, checkpoint: str, available_now
         checked_sum(F.col("downflow"), "downflow").alias("downflow"),
     )
     totals = totals.withColumn("sumflow", checked_add(F.col("upflow"), F.col("downflow"), "sumflow"))
-    return _start(totals, checkpoint, available_now, "traffic_totals", batch_writer(result))
+    return _start(totals, checkpoint, available_now, "traffic_totals", keyed_writer(result, TOTALS_SCHEMA, ["phone"]))
 
 
 def traffic_hourly(
@@ -88,7 +88,8 @@ def traffic_hourly(
             "upflow", "downflow", checked_add(F.col("upflow"), F.col("downflow"), "sumflow").alias("sumflow"),
         )
     )
-    return _start(hourly, checkpoint, available_now, "traffic_hourly", batch_writer(result))
+    sink = keyed_writer(result, HOURLY_SCHEMA, ["window_start", "window_end", "phone"])
+    return _start(hourly, checkpoint, available_now, "traffic_hourly", sink)
 
 
 def rating_stats(ratings: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -99,7 +100,7 @@ def rating_stats(ratings: DataFrame, result: str, checkpoint: str, available_now
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").cast("bigint").alias("sum_rating"))
         .withColumn("avg_rating", F.col("sum_rating") / F.col("n_ratings"))
     )
-    return _start(stats, checkpoint, available_now, "rating_stats", batch_writer(result))
+    return _start(stats, checkpoint, available_now, "rating_stats", keyed_writer(result, RATING_STATS_SCHEMA, ["movie_id"]))
 
 
 def visit_sketches(visits: DataFrame, result: str, checkpoint: str, lg_k: int = 12, available_now: bool = True) -> StreamingQuery:
@@ -112,7 +113,8 @@ def visit_sketches(visits: DataFrame, result: str, checkpoint: str, lg_k: int =
         .agg(F.hll_sketch_agg("userid", lg_k).alias("hll"))
         .withColumn("unique_users", F.hll_sketch_estimate("hll"))
     )
-    return _start(sketches, checkpoint, available_now, "visit_sketches", batch_writer(result))
+    sink = keyed_writer(result, VISIT_SKETCH_SCHEMA, ["daytime", "media"])
+    return _start(sketches, checkpoint, available_now, "visit_sketches", sink)
 
 
 def lookups(requests: DataFrame, directory: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

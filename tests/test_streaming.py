@@ -104,3 +104,20 @@ def test_cell_changes_out_of_order(spark, tmp_dir):
     batch, _ = C.apply_changes(cells, spark.createDataFrame(changes, schema))
     assert got == sorted(tuple(r) for r in batch.collect()) == [("2", "info", "class", "9")]
     assert [r.seq for r in SC.read_rejected(spark, work).collect()] == [41]
+
+
+def test_snapshots_bound_what_reads_aggregate(spark, tmp_dir):
+    from batchlens.streaming.sinks import keyed_writer, latest_snapshot
+
+    out = os.path.join(tmp_dir, "keyed")
+    write = keyed_writer(out, J.RATING_STATS_SCHEMA, ["movie_id"], snapshot_every=2)
+    schema = "movie_id bigint, n_ratings bigint, sum_rating bigint, avg_rating double"
+    batches = [[(1, 1, 5, 5.0)], [(2, 1, 3, 3.0)], [(1, 2, 9, 4.5)], [(3, 1, 1, 1.0)], [(2, 2, 5, 2.5)]]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame(batches[2], schema), 2)  # a replayed batch
+    assert latest_snapshot(spark, out) == 4
+    got = {r.movie_id: (r.n_ratings, r.sum_rating) for r in read_latest(spark, out, J.RATING_STATS_SCHEMA, ["movie_id"]).collect()}
+    assert got == {1: (2, 9), 2: (2, 5), 3: (1, 1)}
+    early = {r.movie_id: r.n_ratings for r in read_latest(spark, out, J.RATING_STATS_SCHEMA, ["movie_id"], upto=1).collect()}
+    assert early == {1: 1, 2: 1}
