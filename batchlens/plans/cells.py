@@ -146,31 +146,57 @@ def store_cells(spark: SparkSession, name: str, cells: DataFrame) -> None:
     _clustered(checked).write.insertInto(name)
 
 
-def rewrite_families(spark: SparkSession, name: str, new_cells: DataFrame, families: Sequence[str]) -> None:
-    """Replace the content of ``families`` with ``new_cells``' rows of those families.
+REWRITE_PROPERTY = "cells.rewrite"
 
-    The rows are staged in a table first and counted; only then is each family
-    partition overwritten from the stage. The stage is dropped after the last
-    overwrite succeeds, so a failed overwrite can be redone from it.
-    """
-    if not families:
-        return
-    db = name.split(".")[0] + "." if "." in name else ""
-    stage = f"{db}{fresh_table_name('cells_stage')}"
-    wanted = new_cells.filter(F.col("family").isin(list(families)))
-    _clustered(wanted).write.format("parquet").partitionBy("family").saveAsTable(stage)
+
+def rewrite_stage(name: str) -> str:
+    """The staging table of a family rewrite: fixed per store, so a rerun finds it."""
+    return f"{name}__rewrite_stage"
+
+
+def _overwrite_from_stage(spark: SparkSession, name: str, stage: str) -> None:
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect()}
+    families = [f for f in props.get(REWRITE_PROPERTY, "").split(",") if f]
     staged = spark.table(stage).count()
     for fam in families:
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION (family = '{fam}') "
             f"SELECT rowkey, qualifier, value FROM {stage} WHERE family = '{fam}'"
         )
-    written = spark.table(name).filter(F.col("family").isin(list(families))).count()
+    written = spark.table(name).filter(F.col("family").isin(families)).count()
     if written != staged:
         raise RuntimeError(f"rewrote {written} cells of {name}, staged {staged}; stage kept as {stage}")
     spark.sql(f"DROP TABLE {stage}")
 
 
+def finish_pending_rewrite(spark: SparkSession, name: str) -> bool:
+    """Complete a family rewrite that a failed run left staged; returns whether there was one."""
+    stage = rewrite_stage(name)
+    if not spark.catalog.tableExists(stage):
+        return False
+    _overwrite_from_stage(spark, name, stage)
+    return True
+
+
+def rewrite_families(spark: SparkSession, name: str, new_cells: DataFrame, families: Sequence[str]) -> None:
+    """Replace the content of ``families`` with ``new_cells``' rows of those families.
+
+    The rows are staged in a table that records the families it replaces;
+    only then is each family partition overwritten from the stage. The stage
+    is dropped after the last overwrite checks out, so a run that fails part
+    way leaves it for :func:`finish_pending_rewrite`.
+    """
+    if not families:
+        return
+    stage = rewrite_stage(name)
+    if spark.catalog.tableExists(stage):
+        raise RuntimeError(f"{stage} holds an unfinished rewrite; call finish_pending_rewrite first")
+    wanted = new_cells.filter(F.col("family").isin(list(families)))
+    _clustered(wanted).write.format("parquet").partitionBy("family").saveAsTable(stage)
+    spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{REWRITE_PROPERTY}' = '{','.join(families)}')")
+    _overwrite_from_stage(spark, name, stage)
+
+
 def families_of(cells: DataFrame) -> list[str]:
     """The distinct families present in ``cells`` (a handful of values)."""
     return [r.family for r in cells.select("family").distinct().collect()]
@@ -182,6 +208,7 @@ def apply_cell_changes(spark: SparkSession, name: str, changes: DataFrame, quara
     Only families touched by a valid change are rewritten (all of them when a
     row is deleted). Applying the same batch again leaves the table unchanged.
     """
+    finish_pending_rewrite(spark, name)
     families = declared_families(spark, name)
     current = read_cells(spark, name)
     new_cells, rejected = C.apply_changes(current, changes, families)
@@ -197,6 +224,7 @@ def apply_cell_changes(spark: SparkSession, name: str, changes: DataFrame, quara
 
 def delete_rows_stored(spark: SparkSession, name: str, keys: DataFrame) -> DataFrame:
     """Delete whole rows, rewriting only the families that lose cells."""
+    finish_pending_rewrite(spark, name)
     current = read_cells(spark, name)
     losing = families_of(current.join(keys.select("rowkey").distinct(), "rowkey", "left_semi"))
     rewrite_families(spark, name, C.cells_delete_rows(current, keys), losing)
@@ -213,6 +241,7 @@ def delete_family_stored(spark: SparkSession, name: str, family: str) -> DataFra
 
 def put_stored(spark: SparkSession, name: str, rowkey: str, family: str, qualifier: str, value: str) -> DataFrame:
     """Insert or replace one cell of the stored table."""
+    finish_pending_rewrite(spark, name)
     families = declared_families(spark, name)
     new_cells = C.cells_put(read_cells(spark, name).filter(F.col("family") == family), rowkey, family, qualifier, value, families)
     rewrite_families(spark, name, new_cells, [family])

@@ -107,3 +107,21 @@ def test_put_rejects_bad_input(spark):
         C.cells_put(cells, "1", "info", "q", None).collect()
     twice = C.cells_put(C.cells_put(cells, "1", "info", "q", "v"), "1", "info", "q", "v")
     assert twice.count() == len(_cells()) + 1
+
+
+def test_unfinished_rewrite_is_completed_first(spark, tables):
+    from pyspark.sql import functions as F
+
+    name = f"{P.work_database(spark)}.cells"
+    P.create_cells_table(spark, name)
+    P.store_cells(spark, name, P.cells_table(spark, tables))
+    original = rows(P.read_cells(spark, name))
+    # a run that staged the score family and died after emptying it
+    P._clustered(P.read_cells(spark, name).filter(F.col("family") == "score")).write.format("parquet").partitionBy(
+        "family").saveAsTable(P.rewrite_stage(name))
+    spark.sql(f"ALTER TABLE {P.rewrite_stage(name)} SET TBLPROPERTIES ('{P.REWRITE_PROPERTY}' = 'score')")
+    spark.sql(f"TRUNCATE TABLE {name} PARTITION (family = 'score')")
+    assert P.read_cells(spark, name).filter(F.col("family") == "score").count() == 0
+    assert P.finish_pending_rewrite(spark, name)
+    assert rows(P.read_cells(spark, name)) == original
+    assert not P.finish_pending_rewrite(spark, name)
