@@ -58,3 +58,37 @@ def test_table_lifecycle(spark):
     insert_select(spark.createDataFrame([(2, "m2", 5)], "a int, b string, c int"), name)
     assert sorted(tuple(r) for r in scan_table(spark, name).collect()) == [(1, "m1", 20260321), (2, "m2", 5)]
     assert drop_table(spark, name) and not drop_table(spark, name)
+
+
+def test_byte_offsets_exact_across_splits(spark, tmp_dir):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from batchlens.sources.files import read_lines_at_offsets
+
+    folder = os.path.join(tmp_dir, "bytes")
+    os.makedirs(folder)
+    expected = set()
+    contents = {
+        "lf": "".join(f"row {i} " + "é" * (i % 5) + "\n" for i in range(2000)),
+        "mixed": "".join(f"r{i}" + ("\r\n" if i % 3 == 0 else "\r" if i % 3 == 1 else "\n") for i in range(1500)) + "end",
+        "blank": "a\n\n\r\nb\r\r\n",
+    }
+    for name, text in contents.items():
+        data = text.encode("utf-8")
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+        for m in re.finditer(rb"(.*?)(\r\n|\r|\n|$)", data, flags=re.S):
+            if m.start() >= len(data):
+                break
+            expected.add((name, m.start(), m.group(1).decode("utf-8")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = {tuple(r) for r in read_lines_at_offsets(spark, folder).collect()}
+        only_r1 = {tuple(r) for r in read_lines_at_offsets(spark, folder, keep=lambda c: c == "r1").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == expected
+    assert only_r1 == {e for e in expected if e[2] == "r1"}
