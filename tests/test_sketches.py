@@ -1,5 +1,3 @@
-import pytest
-
 from batchlens.operators import sketches as H
 from batchlens.plans import sketches as P
 from batchlens.session import fresh_path, fresh_table_name

@@ -63,8 +63,6 @@ def test_table_lifecycle(spark):
 def test_byte_offsets_exact_across_splits(spark, tmp_dir):
     import re
 
-    from pyspark.sql import functions as F
-
     from batchlens.sources.files import read_lines_at_offsets
 
     folder = os.path.join(tmp_dir, "bytes")

@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from batchlens.operators import cells as C
 from batchlens.streaming import cells as SC
 from batchlens.streaming import jobs as J
