@@ -1,6 +1,4 @@
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import CapturedException
 
 from batchlens.operators import cells as C
 from batchlens.plans import cells as P
@@ -101,9 +99,9 @@ def test_stored_deletes_and_put(spark, tables):
 
 def test_put_rejects_bad_input(spark):
     cells = spark.createDataFrame(_cells(), CELLS)
-    with pytest.raises((PySparkException, CapturedException)):
+    with pytest.raises(Exception, match="invalid put"):
         C.cells_put(cells, "1", "extra", "q", "v").collect()
-    with pytest.raises((PySparkException, CapturedException)):
+    with pytest.raises(Exception, match="invalid put"):
         C.cells_put(cells, "1", "info", "q", None).collect()
     twice = C.cells_put(C.cells_put(cells, "1", "info", "q", "v"), "1", "info", "q", "v")
     assert twice.count() == len(_cells()) + 1
