@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators import cells as C
-from batchlens.streaming.sinks import path_exists, read_batches, simple_schema, write_batch
+from batchlens.streaming.sinks import SNAPSHOT_COL, SNAPSHOTS, latest_snapshot, path_exists, read_batches, simple_schema, write_batch
 
 EVENT_SCHEMA = simple_schema(
     "rowkey string, family string, qualifier string, seq bigint, op string, value string, bucket int"
@@ -58,8 +58,11 @@ def read_rejected(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, f"{work}/quarantine", REJECT_SCHEMA).drop("batch_id").dropDuplicates(["seq"])
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str, families: list[str], buckets: int) -> None:
-    """Merge one micro-batch of changes into the store."""
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, work: str, families: list[str], buckets: int,
+    snapshot_every: int = 50,
+) -> None:
+    """Merge one micro-batch of changes into the store; snapshot the event log every few batches."""
     classified = C.classify_changes(batch, families).persist()
     write_batch(classified.filter(F.col("reason").isNotNull()), batch_id, f"{work}/quarantine")
     valid = classified.filter(F.col("reason").isNull()).drop("reason")
@@ -69,13 +72,36 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str,
     # at most ``buckets`` distinct values
     touched = [r.bucket for r in read_batches(spark, f"{work}/events", EVENT_SCHEMA)
                .filter(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
-    if not touched:
-        return
-    in_touched = F.col("bucket").isin(touched)
-    log = read_batches(spark, f"{work}/events", EVENT_SCHEMA).filter(in_touched)
-    latest = log.groupBy(*C.CELL_KEY).agg(F.max_by(F.struct("seq", "op", "value"), "seq").alias("ev")).select(
-        *C.CELL_KEY, "ev.*"
+    if touched:
+        in_touched = F.col("bucket").isin(touched)
+        latest = newest_events(spark, work, batch_id).filter(in_touched).drop("bucket")
+        _rebuild_buckets(spark, work, latest, touched, buckets)
+    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+        newest_events(spark, work, batch_id).write.mode("overwrite").parquet(
+            f"{work}/events/{SNAPSHOTS}/{SNAPSHOT_COL}={batch_id}"
+        )
+
+
+def newest_events(spark: SparkSession, work: str, upto: int) -> DataFrame:
+    """The newest event per target over micro-batches up to ``upto``.
+
+    Starts from the latest event snapshot and folds in the later batches;
+    taking the largest ``seq`` is associative, so the order does not matter.
+    """
+    events = f"{work}/events"
+    log = read_batches(spark, events, EVENT_SCHEMA).filter(F.col("batch_id") <= upto)
+    snap = latest_snapshot(spark, events, upto)
+    if snap is not None:
+        base = spark.read.schema(EVENT_SCHEMA).parquet(f"{events}/{SNAPSHOTS}/{SNAPSHOT_COL}={snap}")
+        log = log.filter(F.col("batch_id") > snap).drop("batch_id").unionByName(base)
+    return log.groupBy(*C.CELL_KEY, "bucket").agg(F.max_by(F.struct("seq", "op", "value"), "seq").alias("ev")).select(
+        *C.CELL_KEY, "ev.*", "bucket"
     )
+
+
+def _rebuild_buckets(spark: SparkSession, work: str, latest: DataFrame, touched: list, buckets: int) -> None:
+    """Recompute the touched buckets of the store from the initial cells and the newest events."""
+    in_touched = F.col("bucket").isin(touched)
     base = spark.read.parquet(f"{work}/base").filter(in_touched).select(*C.CELL_COLUMNS)
     resolved = C.resolve_cells(base, latest).withColumn("bucket", bucket_of(F.col("rowkey"), buckets))
     # one null-key marker row per touched bucket, so a bucket that lost all
@@ -100,6 +126,7 @@ def apply_stream(
     families: Iterable[str] = C.DEFAULT_FAMILIES,
     buckets: int = 64,
     available_now: bool = True,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Start merging the change stream into the store kept under ``work``."""
     spark = changes.sparkSession
@@ -107,7 +134,7 @@ def apply_stream(
     init_store(spark, cells, work, buckets)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, work, declared, buckets)
+        merge_batch(batch.sparkSession, batch, batch_id, work, declared, buckets, snapshot_every)
 
     writer = (
         changes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).queryName("cells_stream_apply")

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from batchlens.operators import cells as C
 from batchlens.streaming import cells as SC
 from batchlens.streaming import jobs as J
@@ -80,7 +82,8 @@ def test_visit_sketches_never_grow_on_repeats(spark, tmp_dir):
     assert got == {(1, "m"): 2, (None, None): 0}
 
 
-def test_cell_changes_out_of_order(spark, tmp_dir):
+@pytest.mark.parametrize("snapshot_every", [0, 1])
+def test_cell_changes_out_of_order(spark, tmp_dir, snapshot_every):
     src, work, ck = (os.path.join(tmp_dir, n) for n in ("src", "work", "ck"))
     schema = "seq bigint, op string, rowkey string, family string, qualifier string, value string"
     cells = spark.createDataFrame(
@@ -97,7 +100,8 @@ def test_cell_changes_out_of_order(spark, tmp_dir):
     for rows in batches:
         changes += rows
         _arrive(spark, src, rows, schema)
-        _run([SC.apply_stream(parquet_stream(spark, src, schema, files_per_batch=1), cells, work, ck, buckets=4)])
+        stream = parquet_stream(spark, src, schema, files_per_batch=1)
+        _run([SC.apply_stream(stream, cells, work, ck, buckets=4, snapshot_every=snapshot_every)])
     got = sorted(tuple(r) for r in SC.read_store(spark, work).collect())
     batch, _ = C.apply_changes(cells, spark.createDataFrame(changes, schema))
     assert got == sorted(tuple(r) for r in batch.collect()) == [("2", "info", "class", "9")]
