@@ -54,12 +54,7 @@ def traffic_totals(lines: DataFrame, result: str, checkpoint: str, available_now
     re-counts a line; each micro-batch writes the new totals of the phones it
     changed (read them back with ``read_latest`` keyed by phone).
     """
-    valid = T.traffic_parse(lines, LINE_KEYS)
-    totals = valid.groupBy("phone").agg(
-        checked_sum(F.col("upflow"), "upflow").alias("upflow"),
-        checked_sum(F.col("downflow"), "downflow").alias("downflow"),
-    )
-    totals = totals.withColumn("sumflow", checked_add(F.col("upflow"), F.col("downflow"), "sumflow"))
+    totals = T.traffic_by_phone(T.traffic_parse(lines, LINE_KEYS))
     return _start(totals, checkpoint, available_now, "traffic_totals", keyed_writer(result, TOTALS_SCHEMA, ["phone"]))
 
 
