@@ -82,3 +82,29 @@ def test_overwrite_table_replaces_other_schema(spark, tables):
     got = P.overwrite_phone_totals(spark, tables, "phone_totals_case")
     assert got.columns == ["phone", "upflow", "downflow", "sumflow"]
     assert rows(got) == rows(P.traffic_by_phone(spark, tables))
+
+
+def test_report_job_over_files(spark, tmp_dir):
+    import os
+
+    folder = os.path.join(tmp_dir, "logs")
+    os.makedirs(folder)
+    # made-up log files: one with LF line ends, one with CRLF
+    a = [_line("0100", "10", "20"), _line("0200", "0", "5"), "bad\tline", _line("0100", "1", "2")]
+    with open(os.path.join(folder, "a.log"), "wb") as fh:
+        fh.write(("\n".join(a) + "\n").encode())
+    with open(os.path.join(folder, "b.log"), "wb") as fh:
+        fh.write((_line("", "3", "4") + "\r\n" + _line("0300", "x", "1") + "\r\n").encode())
+    report = os.path.join(tmp_dir, "report")
+    rejects = os.path.join(tmp_dir, "rejects")
+    got = P.traffic_report_job(spark, folder, report, rejects).collect()
+    assert [r.phone for r in got] == ["", "0100", "0200"]
+    assert got[1].line == "0100\tupflow=11, downflow=22, sumflow=33"
+    parts = [p for p in os.listdir(report) if p.startswith("part-")]
+    assert len(parts) == 1
+    bad = sorted(tuple(r) for r in spark.read.parquet(rejects).collect())
+    offset_b = len(_line("", "3", "4")) + 2
+    offset_a = len(a[0]) + len(a[1]) + 2
+    assert bad == [("a.log", offset_a, "short", "bad\tline"), ("b.log", offset_b, "upflow", _line("0300", "x", "1"))]
+    with pytest.raises(Exception):
+        P.traffic_report_job(spark, folder, report, os.path.join(tmp_dir, "rejects2"))
