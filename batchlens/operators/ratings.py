@@ -109,8 +109,7 @@ def films_average(ratings: DataFrame, movies: DataFrame, films: DataFrame) -> Da
         .groupBy("movie_id")
         .agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings"))
     )
-    named = movies.select("movie_id", "title").join(chosen, "movie_id", "left_semi")
-    return stats.join(named, "movie_id").select("movie_id", "title", "avg_rating", "n_ratings")
+    return stats.join(movies.select("movie_id", "title"), "movie_id").select("movie_id", "title", "avg_rating", "n_ratings")
 
 
 def reviewer_favorites_average(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
