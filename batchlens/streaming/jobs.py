@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.functions import checked_add, checked_sum, signed_long, tab_fields
 from batchlens.operators import traffic as T
 from batchlens.operators.lookup import lookup_with_default
 from batchlens.streaming.sinks import keyed_writer, simple_schema
@@ -68,21 +67,7 @@ def traffic_hourly(
     older than that are evicted from the state.
     """
     valid = T.traffic_parse(lines, LINE_KEYS + ["line"])
-    timed = valid.withColumn(
-        "event_time", F.timestamp_millis(signed_long(F.get(tab_fields(F.col("line")), 0)))
-    ).filter(F.col("event_time").isNotNull())
-    hourly = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "phone")
-        .agg(
-            checked_sum(F.col("upflow"), "upflow").alias("upflow"),
-            checked_sum(F.col("downflow"), "downflow").alias("downflow"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "phone",
-            "upflow", "downflow", checked_add(F.col("upflow"), F.col("downflow"), "sumflow").alias("sumflow"),
-        )
-    )
+    hourly = T.traffic_hourly(T.with_event_time(valid).withWatermark("event_time", lateness))
     sink = keyed_writer(result, HOURLY_SCHEMA, ["window_start", "window_end", "phone"])
     return _start(hourly, checkpoint, available_now, "traffic_hourly", sink)
 

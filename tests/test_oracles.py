@@ -17,6 +17,7 @@ CASES = [
     (traffic.traffic_with_total, traffic.TRAFFIC_WITH_TOTAL_SQL),
     (traffic.traffic_by_phone, traffic.TRAFFIC_BY_PHONE_SQL),
     (traffic.traffic_top_phones, traffic.TRAFFIC_TOP_PHONES_SQL),
+    (traffic.traffic_hourly, traffic.TRAFFIC_HOURLY_SQL),
     (text_index.tokenize_lines, text_index.TOKENIZE_LINES_SQL),
     (text_index.tokenize_whole, text_index.TOKENIZE_WHOLE_SQL),
     (text_index.term_frequencies, text_index.TERM_FREQUENCIES_SQL),
@@ -61,6 +62,7 @@ def _norm(v):
 def odd(data_dir):
     folder = os.path.join(data_dir, "odd")
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return folder, con

@@ -123,3 +123,17 @@ def test_snapshots_bound_what_reads_aggregate(spark, tmp_dir):
     assert got == {1: (2, 9), 2: (2, 5), 3: (1, 1)}
     early = {r.movie_id: r.n_ratings for r in read_latest(spark, out, J.RATING_STATS_SCHEMA, ["movie_id"], upto=1).collect()}
     assert early == {1: 1, 2: 1}
+
+
+def test_hourly_stream_equals_batch_when_nothing_is_late(spark, tmp_dir):
+    from batchlens.operators import traffic as T
+
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
+    hour = 3_600_000
+    rows = [("a", i, _line(i * hour // 3, f"p{i % 3}", str(i), "1")) for i in range(30)] + [("a", 99, "bad")]
+    for part in (rows[:15], rows[15:]):
+        _arrive(spark, src, part, LOG)
+        _run([J.traffic_hourly(parquet_stream(spark, src, LOG), out, ck, "1000 days")])
+    got = sorted(tuple(r) for r in read_latest(spark, out, J.HOURLY_SCHEMA, ["window_start", "window_end", "phone"]).collect())
+    batch = T.traffic_hourly(T.with_event_time(T.traffic_parse(spark.createDataFrame(rows, LOG), ["line"])))
+    assert got == sorted(tuple(r) for r in batch.collect())
