@@ -211,14 +211,16 @@ def apply_cell_changes(spark: SparkSession, name: str, changes: DataFrame, quara
     finish_pending_rewrite(spark, name)
     families = declared_families(spark, name)
     current = read_cells(spark, name)
-    new_cells, rejected = C.apply_changes(current, changes, families)
-    rejected.write.mode("append").parquet(quarantine)
-    valid = C.classify_changes(changes, families).filter(F.col("reason").isNull())
-    if valid.filter(F.col("op") == "delete_row").limit(1).count():
-        touched = families
-    else:
-        touched = [f for f in families_of(valid) if f in families]
-    rewrite_families(spark, name, new_cells, touched)
+    classified = C.classify_changes(changes, families)
+    classified.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
+    valid = classified.filter(F.col("reason").isNull()).drop("reason")
+    # one row: whether any row is deleted, and the (few, declared) families named
+    summary = valid.agg(
+        F.max((F.col("op") == "delete_row").cast("int")).alias("row_deletes"),
+        F.collect_set("family").alias("families"),
+    ).first()
+    touched = families if summary.row_deletes else [f for f in families if f in (summary.families or [])]
+    rewrite_families(spark, name, C.resolve_touched(current, C.latest_events(valid)), touched)
     return read_cells(spark, name)
 
 
