@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import text_index as X
-from batchlens.session import fresh_path
+from batchlens.session import fresh_path, fresh_table_name
 from batchlens.sources import read_documents, write_text
 
 
@@ -99,19 +99,23 @@ def _term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.term_frequencies(tokenize_lines(spark, tables_dir))
 
 
-def store_term_frequencies(tf: DataFrame, path: str) -> DataFrame:
-    """Store the flat index as Parquet, range-clustered by word, and read it back.
+def store_term_frequencies(tf: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Store the flat index as a Parquet table, range-clustered by word, and return the table.
 
-    Sorting by word inside range partitions lets a word lookup prune row
-    groups by their min/max statistics.
+    Sorting by word inside range partitions lets a word lookup prune files
+    and row groups by their min/max statistics.
     """
-    tf.repartitionByRange("word").sortWithinPartitions("word", "doc").write.mode("errorifexists").parquet(path)
-    return tf.sparkSession.read.parquet(path)
+    writer = tf.repartitionByRange("word").sortWithinPartitions("word", "doc").write.format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.mode("errorifexists").saveAsTable(table)
+    return tf.sparkSession.table(table)
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, doc, tf) over line-then-space tokens, stored as a table and read back."""
-    return store_term_frequencies(_term_frequencies(spark, tables_dir), fresh_path(spark, "term_frequencies"))
+    name = fresh_table_name("term_frequencies")
+    return store_term_frequencies(_term_frequencies(spark, tables_dir), name, fresh_path(spark, name))
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,3 +41,13 @@ def test_estimates_close_to_exact(spark, data_dir):
     for media, n in daily.items():
         want = exact[(20260321, media)]
         assert abs(n - want) <= max(2, 0.1 * want)
+
+
+def test_merged_sketches_can_be_stored_coarser(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    plain = {r.media: r.unique_users for r in P.sketch_merge_period(spark, tables).collect()}
+    name = fresh_table_name("media_sketches")
+    stored = {r.media: r.unique_users for r in P.sketch_merge_period(spark, tables, store_as=name).collect()}
+    assert stored == plain
+    assert spark.table(name).columns == ["media", "hll"]
+    assert spark.table(name).count() == len(plain)
