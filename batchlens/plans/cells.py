@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,7 +212,8 @@ def apply_cell_changes(spark: SparkSession, name: str, changes: DataFrame, quara
     finish_pending_rewrite(spark, name)
     families = declared_families(spark, name)
     current = read_cells(spark, name)
-    classified = C.classify_changes(changes, families)
+    # used by the quarantine, the summary and the resolution: deduplicate once
+    classified = C.classify_changes(changes, families).persist(StorageLevel.MEMORY_AND_DISK)
     classified.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
     valid = classified.filter(F.col("reason").isNull()).drop("reason")
     # one row: whether any row is deleted, and the (few, declared) families named
@@ -221,6 +223,7 @@ def apply_cell_changes(spark: SparkSession, name: str, changes: DataFrame, quara
     ).first()
     touched = families if summary.row_deletes else [f for f in families if f in (summary.families or [])]
     rewrite_families(spark, name, C.resolve_touched(current, C.latest_events(valid)), touched)
+    classified.unpersist()
     return read_cells(spark, name)
 
 
