@@ -3,7 +3,7 @@ from batchlens.plans import sketches as P
 from batchlens.session import fresh_path, fresh_table_name
 
 VISITS = "userid int, media string, daytime int"
-# the reference's eleven visits of one media value, by day
+# eleven made-up visits of one media value, by day
 SMALL = [(6, "m", 20210918), (5, "m", 20210919), (6, "m", 20210921), (8, "m", 20210921), (9, "m", 20210921),
          (4, "m", 20210922), (1, "m", 20210923), (2, "m", 20210924), (3, "m", 20210925), (4, "m", 20210926),
          (5, "m", 20210927)]
