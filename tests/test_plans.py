@@ -55,3 +55,14 @@ def test_no_python_outside_file_tasks(spark, tables):
 def test_reviewer_side_is_broadcast(spark, tables):
     plan = _plan(ratings.reviewer_top_movies(spark, tables))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_line_numbers_join_without_shuffling_lines(spark, tmp_dir):
+    import os
+
+    from batchlens.sources import read_lines
+
+    with open(os.path.join(tmp_dir, "f.txt"), "w") as fh:
+        fh.write("a\nb\nc\n")
+    plan = _plan(read_lines(spark, tmp_dir))
+    assert "BroadcastHashJoin" in plan
