@@ -83,3 +83,11 @@ def test_compaction_rerun_finishes_from_kept_stage(spark, tables):
     before, after = L.compact_table(spark, name, 2)
     assert after == 2 and spark.table(name).count() == ratings.count()
     assert not spark.catalog.tableExists(L.stage_name(name))
+
+
+def test_random_spread_is_even_with_one_hot_key(spark):
+    rows = [(i % 7, "hot", 20260321) for i in range(4000)]
+    df = spark.createDataFrame(rows, VISITS)
+    sizes = [r["count"] for r in L.distribute_random(df, 16, 7).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 16 and sum(sizes) == 4000
+    assert 4000 / 32 <= min(sizes) <= max(sizes) <= 4000 / 8
