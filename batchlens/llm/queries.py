@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import fingerprints, language, licences, quality, surrogates, url_filter
+from batchlens.llm import fingerprints, language, licences, ngram_join, packing, quality, surrogates, token_files, url_filter
+from batchlens.session import fresh_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,27 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether to keep it."""
     return quality.judge_quality(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")).drop("lang")
+
+
+def _tokenizer(name: str) -> str:
+    """A vocabulary file of the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2048."""
+    pieces = packing.cut_documents(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0, capacity=2048)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def tokens_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens written to binary files and read back from them."""
+    folder = fresh_path(spark, "tokens")
+    files = token_files.write_token_files(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2, vocabulary=49_408, folder=folder)
+    return token_files.read_token_files(files, vocabulary=49_408).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.similar_groups(_table(spark, tables_dir, "documents"))
