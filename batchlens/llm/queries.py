@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import fingerprints, language, licences, ngram_join, packing, quality, surrogates, token_files, url_filter
+from batchlens.llm import fingerprints, language, licences, ngram_join, packing, quality, sentencepiece_codec, surrogates, token_files, url_filter
 from batchlens.session import fresh_path
 
 
@@ -73,3 +73,13 @@ def tokens_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return ngram_join.similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_pieces(documents, model), model)
+    same = F.col("decoded") == F.replace(F.coalesce("text", F.lit("")), F.lit(sentencepiece_codec.SPACE), F.lit(" "))
+    return decoded.select("doc_id", "piece_ids", same.alias("restored"))
