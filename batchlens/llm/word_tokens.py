@@ -1,9 +1,10 @@
 """Token ids of whole texts, encoding each distinct word once.
 
 A byte-pair tokenizer splits text into words before it merges anything, and
-words repeat, so a text's ids are its words' ids joined. The words' ids come
-from the ``tokenizers`` library; ids are the same as those of encoding the text
-at once without special tokens.
+words repeat, so a text's ids are its words' ids joined. Where ids follow the
+order of merges, as is usual, words are merged by ``tiktoken``, which is the faster
+library. Ids are the same as those of encoding the text at once with
+``tokenizers``, without special tokens.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import regex
@@ -22,7 +24,7 @@ SPACES = "\t-\r \x85\xa0  -     　"
 #: The word pattern that byte-level tokenizers use unless their file states one.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Distinct stretches and words kept in memory; beyond that the cache starts anew.
+#: Distinct stretches kept in memory; beyond that the cache starts anew.
 CACHE_ENTRIES = 250_000
 
 
@@ -33,33 +35,47 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-class _Words(dict):
-    """Packed ids of one word, computed when first asked for."""
-
-    def __init__(self, tokenizer):
-        self.tokenize, self.letters = tokenizer.model.tokenize, _byte_letters()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        found = self.tokenize(word.encode("utf-8").decode("latin-1").translate(self.letters))
-        self[word] = ids = array("I", [token.id for token in found]).tobytes()
-        return ids
+def _merger(stated: dict) -> Callable[[str], Iterable[int]] | None:
+    """A function from a word to its ids, or None if ids don't follow the order of merges."""
+    import tiktoken
+
+    vocabulary, suffix = stated["model"]["vocab"], stated["model"]["end_of_word_suffix"] or ""
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in stated["model"]["merges"])
+    merged = [vocabulary["".join(pair)] for pair in pairs]
+    letters = {letter: byte for byte, letter in _byte_letters().items()}
+    special = {token["content"] for token in stated["added_tokens"]}
+    # no text has the byte 255, so it can stand for a word's end; its merges come first
+    end = b"\xff" if suffix else b""
+    ranks = {}
+    for piece, number in vocabulary.items():
+        if piece not in special:
+            ended = suffix and piece.endswith(suffix) and piece != suffix
+            ranks[bytes(letters[c] for c in piece.removesuffix(suffix if ended else "")) + (end if ended else b"")] = number
+    if merged != sorted(merged) or any(ranks.get(bytes([b]) + end, merged[0]) >= merged[0] for b in range(256)):
+        return None
+    merge = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+    return lambda word: merge(word.encode("utf-8") + end)
 
 
 class _Stretches(dict):
     """Packed ids of a stretch of text that no word crosses the ends of."""
 
-    def __init__(self, tokenizer, pattern: str):
-        self.words, self.split = _Words(tokenizer), regex.compile(pattern).findall
-        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
+    def __init__(self, merge: Callable[[str], Iterable[int]], pattern: str, normalize: Callable[[str], str] | None):
+        self.merge, self.split, self.normalize = merge, regex.compile(pattern).findall, normalize
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        text = self.normalize(stretch) if self.normalize else stretch
-        self[stretch] = ids = b"".join([self.words[word] for word in self.split(text)])
-        return ids
+        text = stretch
+        if self.normalize:
+            # Latin letters need no composing, and their lower case doesn't depend on neighbours
+            text = stretch.lower() if max(stretch) < "\u0250" else self.normalize(stretch)
+        if text.removeprefix(" ").isalpha():
+            ids = array("I", self.merge(text))
+        else:
+            ids = array("I", [number for word in self.split(text) for number in self.merge(word)])
+        self[stretch] = packed = ids.tobytes()
+        return packed
 
 
 class TextEncoder:
@@ -71,18 +87,20 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         stated = json.loads(spec)
         self.special = [token["content"] for token in stated["added_tokens"]]
-        splitter = stated["pre_tokenizer"] or {}
+        self.stretches = None
+        splitter, normalizer = stated["pre_tokenizer"] or {}, stated["normalizer"]
         steps = splitter.get("pretokenizers", [splitter])
-        if splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"] and not stated["normalizer"]:
+        merge = _merger(stated) if stated["model"]["type"] == "BPE" and steps[-1].get("type") == "ByteLevel" else None
+        if merge and splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"] and not normalizer:
             # a word may take the one space before it; other white space stands alone
-            self.stretches = _Stretches(self.tokenizer, BYTE_LEVEL_WORDS)
+            self.stretches = _Stretches(merge, BYTE_LEVEL_WORDS, None)
             self.cut = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
-        elif steps[0].get("type") == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and steps[-1].get("type") == "ByteLevel":
+        elif merge and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
             # white space separates words and is dropped
-            self.stretches = _Stretches(self.tokenizer, steps[0]["pattern"]["Regex"])
-            self.cut = re.compile(f"[^{SPACES}]+").findall
-        else:
-            self.stretches = None
+            kinds = [step["type"] for step in (normalizer or {}).get("normalizers", [])]
+            if kinds == ["NFC", "Replace", "Lowercase"]:
+                self.stretches = _Stretches(merge, steps[0]["pattern"]["Regex"], self.tokenizer.normalizer.normalize_str)
+                self.cut = re.compile(f"[^{SPACES}]+").findall
 
     def packed(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null text."""
