@@ -90,7 +90,7 @@ class _Rows(dict):
     def restart(self) -> None:
         self.clear()
         self.update((word, place) for place, word in enumerate(self.model.words))
-        known = np.array(list(self.model.words.values()), "float32").reshape(-1, len(self.model.languages))
+        known = np.array(list(self.model.words.values()), "float32").reshape(len(self.model.words), len(self.model.languages))
         self.table = np.concatenate([known, np.zeros((1024, known.shape[1]), "float32")])
 
     def __missing__(self, word: str) -> int:
@@ -131,7 +131,7 @@ def predict(documents: DataFrame, model: LanguageModel, text: str = "text") -> D
         for batch in batches:
             yield pd.DataFrame([rows.score(x) for x in batch], columns=["lang_pred", "score"])
 
-    return documents.withColumn("_found", of(text)).withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    return documents.withColumn("__prediction", of(text)).withColumns({"lang_pred": F.col("__prediction.lang_pred"), "score": F.col("__prediction.score")}).drop("__prediction")
 
 
 def held_out(key: str = "doc_id") -> Column:

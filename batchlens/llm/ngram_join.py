@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.components import components, stored
@@ -31,6 +31,8 @@ from batchlens.llm.shingles import BLOCK_BYTES, shingle_sets
 PERCENT = 75
 #: Shingles that a task holds at once when it links texts.
 BLOCK_SHINGLES = 2_000_000
+#: Bits of the map that marks documents worth a second look: 8 MB, whatever the input.
+SLOTS = 1 << 26
 
 
 def _count_shingles(documents: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def _count_shingles(documents: DataFrame) -> DataFrame:
                     "doc_id": pd.array([*ids, None], dtype="Int64"),
                     "n": [*map(len, sets), 0],
                     "missing": [*missing, 0],
-                    "shingles": [*own, values[counts > 1]],
+                    "shingles": pd.Series([*own, values[counts > 1]], dtype=object),
                 }
             )
 
@@ -78,16 +80,34 @@ def _count_shingles(documents: DataFrame) -> DataFrame:
     return counted.agg(F.max("n").cast("long").alias("n"), enough.alias("likely"))
 
 
-def _sets(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``key`` (one for each different set), ``n`` and ``shingles``."""
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+
+
+def _sets(documents: DataFrame, likely: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` (one for each different set), ``n`` and ``shingles`` of the ``likely`` documents.
+
+    A bitmap of fixed size tells tasks nearly all other texts apart, so that these
+    are neither hashed again nor shuffled; a join drops the few that are left.
+    """
+    spark = documents.sparkSession
+    place = _slot()
+    parts = likely.groupBy(F.floor(place / 32768).alias("part")).agg(F.bitmap_construct_agg(place % 32768).alias("bits")).collect()
+    bitmap = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for part, bits in parts:
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    shared = spark.sparkContext.broadcast(bitmap.reshape(-1))
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            slot = batch["slot"].to_numpy()
+            batch = batch[(shared.value[slot >> 3] >> (slot & 7) & 1).astype(bool)]
             sets = [s.view(np.int64) for s in shingle_sets(batch["text"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": sets})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n": pd.Series([len(s) for s in sets], dtype="int64"), "shingles": pd.Series(sets, dtype=object)})
 
-    found = documents.mapInPandas(of, "doc_id long, n long, shingles array<long>")
-    return found.where("n > 0").withColumn("key", F.struct(F.xxhash64("shingles"), F.hash("shingles"), "n"))
+    found = documents.withColumn("slot", place).mapInPandas(of, "doc_id long, n long, shingles array<long>")
+    keyed = found.where("n > 0").withColumn("key", F.struct(F.xxhash64("shingles"), F.hash("shingles"), "n"))
+    return keyed.join(likely, "doc_id", "left_semi")
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
@@ -193,7 +213,7 @@ def _late_links(texts: DataFrame) -> DataFrame:
     asking = texts.join(F.broadcast(largest), ["part", "cluster"], "left_anti")
     present = texts.select(F.explode("rarest").alias("shingle"), "part", "block", F.col("cluster").alias("other")).distinct()
     wanted = asking.select("doc_id", "cluster", F.explode("rarest").alias("shingle")).join(present, "shingle").where("cluster <> other")
-    sent = wanted.select("doc_id", "part", "block").distinct().join(asking.select("doc_id", "n", "shingles", "cluster"), "doc_id")
+    sent = stored(wanted.select("doc_id", "part", "block").distinct().join(asking.select("doc_id", "n", "shingles", "cluster"), "doc_id"), "sent")
 
     def link(there: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(there) or not len(asked):
@@ -244,7 +264,7 @@ def similar_groups(documents: DataFrame, block_shingles: int = BLOCK_SHINGLES) -
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     counted = stored(_count_shingles(documents), "shingles")
-    sets = stored(_sets(documents.join(counted.where("likely").select("doc_id"), "doc_id", "left_semi")), "sets")
+    sets = stored(_sets(documents, counted.where("likely").select("doc_id")), "sets")
     different = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     copies = sets.select("doc_id", "key").join(different.select("key", F.col("doc_id").alias("first")), "key")
     links = _links(different.drop("key"), block_shingles)

@@ -6,7 +6,7 @@ of substrings are looked up among the sorted hashes of all pieces. A unigram
 model takes the path of pieces with the largest sum of scores (Viterbi). A
 merge (BPE) model, whose scores are the order of merges, joins the two
 neighbours that make the best piece until none do, since its ids are not those
-of the largest sum. Ids equal those of the ``sentencepiece`` library.
+of the largest sum; they equal those of the ``sentencepiece`` library.
 """
 
 from __future__ import annotations

@@ -143,4 +143,4 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
 
         return pd.DataFrame([clean(value) for value in column], columns=["text", "entities"])
 
-    return documents.withColumn("_clean", of(text)).withColumns({text: F.col("_clean.text"), "entities": F.col("_clean.entities")}).drop("_clean")
+    return documents.withColumn("__cleaned", of(text)).withColumns({text: F.col("__cleaned.text"), "entities": F.col("__cleaned.entities")}).drop("__cleaned")

@@ -60,20 +60,19 @@ def _merger(stated: dict) -> Callable[[str], Iterable[int]] | None:
 class _Stretches(dict):
     """Packed ids of a stretch of text that no word crosses the ends of."""
 
-    def __init__(self, merge: Callable[[str], Iterable[int]], pattern: str, normalize: Callable[[str], str] | None):
-        self.merge, self.split, self.normalize = merge, regex.compile(pattern).findall, normalize
+    def __init__(self, tokenizer, merge: Callable[[str], Iterable[int]], pattern: str):
+        self.tokenizer, self.merge, self.split = tokenizer, merge, regex.compile(pattern).findall
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        text = stretch
-        if self.normalize:
-            # Latin letters need no composing, and their lower case doesn't depend on neighbours
-            text = stretch.lower() if max(stretch) < "\u0250" else self.normalize(stretch)
-        if text.removeprefix(" ").isalpha():
-            ids = array("I", self.merge(text))
+        if max(stretch) >= "\u0250":
+            # beyond Latin letters, libraries differ in what they compose and in what is a letter
+            ids = array("I", self.tokenizer.encode(stretch, add_special_tokens=False).ids)
         else:
-            ids = array("I", [number for word in self.split(text) for number in self.merge(word)])
+            text = stretch.lower() if self.tokenizer.normalizer else stretch
+            words = [text] if text.removeprefix(" ").isalpha() else self.split(text)
+            ids = array("I", [number for word in words for number in self.merge(word)])
         self[stretch] = packed = ids.tobytes()
         return packed
 
@@ -93,13 +92,13 @@ class TextEncoder:
         merge = _merger(stated) if stated["model"]["type"] == "BPE" and steps[-1].get("type") == "ByteLevel" else None
         if merge and splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"] and not normalizer:
             # a word may take the one space before it; other white space stands alone
-            self.stretches = _Stretches(merge, BYTE_LEVEL_WORDS, None)
+            self.stretches = _Stretches(self.tokenizer, merge, BYTE_LEVEL_WORDS)
             self.cut = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         elif merge and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
             # white space separates words and is dropped
             kinds = [step["type"] for step in (normalizer or {}).get("normalizers", [])]
             if kinds == ["NFC", "Replace", "Lowercase"]:
-                self.stretches = _Stretches(merge, steps[0]["pattern"]["Regex"], self.tokenizer.normalizer.normalize_str)
+                self.stretches = _Stretches(self.tokenizer, merge, steps[0]["pattern"]["Regex"])
                 self.cut = re.compile(f"[^{SPACES}]+").findall
 
     def packed(self, text: str | None) -> bytes:
