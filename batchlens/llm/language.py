@@ -30,9 +30,12 @@ _letters = re.compile(r"[^\W\d_]+").findall
 @dataclass
 class LanguageModel:
     languages: list[str]
-    #: a row of log frequencies, one for each language, by word and by character run
-    words: dict[str, np.ndarray]
-    runs: dict[str, np.ndarray]
+    #: row numbers by word, and rows of log frequencies, one for each language
+    words: dict[str, int]
+    word_table: np.ndarray
+    #: the same for character runs
+    runs: dict[str, int]
+    run_table: np.ndarray
 
 
 def _runs(word: str, size: int) -> list[str]:
@@ -41,11 +44,11 @@ def _runs(word: str, size: int) -> list[str]:
     return [marked[k : k + size] for k in range(len(marked) - size + 1)]
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
-    table = np.array(list(counts.values())) + 0.1
-    return dict(zip(counts, np.log(table / table.sum(axis=0)).astype("float32"), strict=True))
+def _log_frequencies(counts: list[dict[str, np.ndarray]], languages: int) -> tuple[dict[str, int], np.ndarray]:
+    """Row numbers and log frequencies of the words or runs of several groups, each a whole of its own."""
+    tables = [np.array(list(group.values())).reshape(len(group), languages) + 0.1 for group in counts]
+    table = np.concatenate([np.log(t / t.sum(axis=0)) for t in tables]).astype("float32")
+    return {key: place for place, key in enumerate(key for group in counts for key in group)}, table
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts: int = TRAINING_TEXTS) -> LanguageModel:
@@ -58,7 +61,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(*labelled.columns).alias("pick")).where("lang is not null and text is not null")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], *_log_frequencies([{}], 0), *_log_frequencies([{}], 0))
     shares = F.create_map(*[F.lit(x) for name, size in sizes.items() for x in (name, int(min(1.0, max_texts / size) * 1_000_000))])
     picked = rows.where(F.pmod("pick", F.lit(1_000_000)) < shares[F.col("lang")])
     words = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
@@ -74,24 +77,23 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
         for size in range(1, LONGEST_RUN + 1):
             for run in _runs(word, size):
                 by_run[size - 1][run][place] += count
-    return LanguageModel(languages, _log_frequencies(by_word), {run: row for table in by_run for run, row in _log_frequencies(table).items()})
+    return LanguageModel(languages, *_log_frequencies([by_word], len(languages)), *_log_frequencies(by_run, len(languages)))
 
 
 class _Rows(dict):
     """Row numbers of words in a growing table of log frequencies."""
 
     #: Unseen words remembered before the memory starts anew.
-    REMEMBERED = 100_000
+    REMEMBERED = 50_000
 
     def __init__(self, model: LanguageModel):
-        self.model, self.table = model, np.zeros((0, len(model.languages)), "float32")
+        self.model = model
         self.restart()
 
     def restart(self) -> None:
         self.clear()
-        self.update((word, place) for place, word in enumerate(self.model.words))
-        known = np.array(list(self.model.words.values()), "float32").reshape(len(self.model.words), len(self.model.languages))
-        self.table = np.concatenate([known, np.zeros((1024, known.shape[1]), "float32")])
+        self.update(self.model.words)
+        self.table = np.concatenate([self.model.word_table, np.zeros((1024, len(self.model.languages)), "float32")])
 
     def __missing__(self, word: str) -> int:
         place = self[word] = len(self)
@@ -100,7 +102,7 @@ class _Rows(dict):
         for size in range(LONGEST_RUN, 0, -1):
             found = [self.model.runs[run] for run in _runs(word, size) if run in self.model.runs]
             if found:
-                self.table[place] = np.mean(found, axis=0)
+                self.table[place] = self.model.run_table[found].mean(axis=0)
                 break
         return place
 
@@ -131,7 +133,8 @@ def predict(documents: DataFrame, model: LanguageModel, text: str = "text") -> D
         for batch in batches:
             yield pd.DataFrame([rows.score(x) for x in batch], columns=["lang_pred", "score"])
 
-    return documents.withColumn("__prediction", of(text)).withColumns({"lang_pred": F.col("__prediction.lang_pred"), "score": F.col("__prediction.score")}).drop("__prediction")
+    # else a filter on the prediction would work it out twice
+    return documents.withColumn("__prediction", of.asNondeterministic()(text)).withColumns({"lang_pred": F.col("__prediction.lang_pred"), "score": F.col("__prediction.score")}).drop("__prediction")
 
 
 def held_out(key: str = "doc_id") -> Column:

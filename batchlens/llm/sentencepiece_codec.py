@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Distinct words remembered by a Python process; beyond that the memory starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 120_000
 #: Characters encoded together, and texts looked at together.
 MATRIX_CHARS, TEXTS = 1 << 20, 256
 

@@ -143,4 +143,5 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
 
         return pd.DataFrame([clean(value) for value in column], columns=["text", "entities"])
 
-    return documents.withColumn("__cleaned", of(text)).withColumns({text: F.col("__cleaned.text"), "entities": F.col("__cleaned.entities")}).drop("__cleaned")
+    # else a filter on the result would work it out twice
+    return documents.withColumn("__cleaned", of.asNondeterministic()(text)).withColumns({text: F.col("__cleaned.text"), "entities": F.col("__cleaned.entities")}).drop("__cleaned")

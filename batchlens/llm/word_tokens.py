@@ -14,7 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import regex
 
@@ -25,7 +25,7 @@ SPACES = "\t-\r \x85\xa0  -     　"
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct stretches kept in memory; beyond that the cache starts anew.
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 120_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -60,17 +60,17 @@ def _merger(stated: dict) -> Callable[[str], Iterable[int]] | None:
 class _Stretches(dict):
     """Packed ids of a stretch of text that no word crosses the ends of."""
 
-    def __init__(self, tokenizer, merge: Callable[[str], Iterable[int]], pattern: str):
-        self.tokenizer, self.merge, self.split = tokenizer, merge, regex.compile(pattern).findall
+    def __init__(self, encode: Callable[[str], array], merge: Callable[[str], Iterable[int]], pattern: str, lower: bool):
+        self.encode, self.merge, self.split, self.lower = encode, merge, regex.compile(pattern).findall, lower
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         if max(stretch) >= "\u0250":
             # beyond Latin letters, libraries differ in what they compose and in what is a letter
-            ids = array("I", self.tokenizer.encode(stretch, add_special_tokens=False).ids)
+            ids = self.encode(stretch)
         else:
-            text = stretch.lower() if self.tokenizer.normalizer else stretch
+            text = stretch.lower() if self.lower else stretch
             words = [text] if text.removeprefix(" ").isalpha() else self.split(text)
             ids = array("I", [number for word in words for number in self.merge(word)])
         self[stretch] = packed = ids.tobytes()
@@ -81,9 +81,7 @@ class TextEncoder:
     """Ids of texts under a ``tokenizers`` file, given as its JSON."""
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.spec = spec
         stated = json.loads(spec)
         self.special = [token["content"] for token in stated["added_tokens"]]
         self.stretches = None
@@ -92,21 +90,32 @@ class TextEncoder:
         merge = _merger(stated) if stated["model"]["type"] == "BPE" and steps[-1].get("type") == "ByteLevel" else None
         if merge and splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"] and not normalizer:
             # a word may take the one space before it; other white space stands alone
-            self.stretches = _Stretches(self.tokenizer, merge, BYTE_LEVEL_WORDS)
+            self.stretches = _Stretches(self.whole, merge, BYTE_LEVEL_WORDS, lower=False)
             self.cut = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         elif merge and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
             # white space separates words and is dropped
             kinds = [step["type"] for step in (normalizer or {}).get("normalizers", [])]
             if kinds == ["NFC", "Replace", "Lowercase"]:
-                self.stretches = _Stretches(self.tokenizer, merge, steps[0]["pattern"]["Regex"])
+                self.stretches = _Stretches(self.whole, merge, steps[0]["pattern"]["Regex"], lower=True)
                 self.cut = re.compile(f"[^{SPACES}]+").findall
 
+    @cached_property
+    def tokenizer(self):
+        """The library's own tokenizer, which few texts need."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.spec)
+
+    def whole(self, text: str) -> array:
+        """Ids of a text encoded at once."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+
     def packed(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null text."""
         if not text:
             return b""
         if self.stretches is None or any(token in text for token in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self.whole(text).tobytes()
         return b"".join(map(self.stretches.__getitem__, self.cut(text)))
 
 
