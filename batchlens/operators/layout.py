@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.session import fresh_table_name
+from batchlens.session import fresh_table_name, stored
 
 FILE_BYTES = 128 * 1024 * 1024
 
@@ -86,22 +86,49 @@ def stage_name(table: str) -> str:
     return f"{db + '.' if db else ''}{name}__compact_stage"
 
 
+#: Set on a staging table once it holds all rows and the table is about to be overwritten.
+READY = "compaction.ready"
+
+
+def stage_rows(spark: SparkSession, rows: DataFrame, stage: str) -> None:
+    """Write ``rows`` to the table ``stage``, count them, and mark it ready."""
+    rows.write.format("parquet").saveAsTable(stage)
+    if spark.table(stage).count() != rows.count():
+        spark.sql(f"DROP TABLE {stage}")
+        raise RuntimeError(f"{stage} did not get all rows; the table was left as it is")
+    spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{READY}' = 'true')")
+
+
+def restore_lost_rows(spark: SparkSession, current: DataFrame, stage: str, append: Callable[[DataFrame], None]) -> None:
+    """Give a table back the rows that a run stopped while overwriting took from it, and drop its stage.
+
+    Only rows that are staged but no longer in ``current`` are appended, so rows
+    that came later stay. A stage that was never ready is dropped: its run had not
+    touched the table.
+    """
+    if not spark.catalog.tableExists(stage):
+        return
+    if READY in {row.key for row in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect()}:
+        lost = stored(spark.table(stage).select(current.columns).exceptAll(current), "lost_rows")
+        if not lost.isEmpty():
+            append(lost)
+    spark.sql(f"DROP TABLE {stage}")
+
+
 def compact_table(spark: SparkSession, table: str, num_files: int) -> tuple[int, int]:
     """Rewrite ``table`` into ``num_files`` files (per partition, if partitioned).
 
-    The rows are staged in a table and counted against the source; the table
-    is then overwritten from the stage, keeping its name, format, schema,
-    partitioning and properties, and the stage is dropped. If the overwrite
-    fails the stage stays, and the next run overwrites from it instead of
-    staging the half-written table again. Returns ``(files_before, files_after)``.
+    The rows are staged in a table and counted; the table is then overwritten from
+    the stage, keeping its name, format, schema, partitioning and properties, and
+    the stage is dropped. If the overwrite stops half way, the next run first
+    restores the rows that are missing. Returns ``(files_before, files_after)``.
     """
+    stage = stage_name(table)
+    restore_lost_rows(spark, spark.table(table), stage, lambda lost: lost.write.insertInto(table))
+    spark.sql(f"REFRESH TABLE {table}")
     source = spark.table(table)
     before = len(source.inputFiles())
-    stage = stage_name(table)
-    if not spark.catalog.tableExists(stage):
-        source.write.format("parquet").saveAsTable(stage)
-        if spark.table(stage).count() != source.count():
-            raise RuntimeError(f"staging {table} into {stage} lost rows; stage kept")
+    stage_rows(spark, source, stage)
     spark.table(stage).repartition(num_files).write.insertInto(table, overwrite=True)
     spark.sql(f"REFRESH TABLE {table}")
     after = len(spark.table(table).inputFiles())
@@ -116,24 +143,27 @@ def compact_partition(
 
     The overwrite names the partition with a static ``PARTITION`` clause,
     which replaces that partition only, whatever the session's overwrite mode.
+    A stopped run is repaired as in :func:`compact_table`.
     """
-    source = spark.table(table)
     keys = list(partition)
     cond = F.lit(True)
     for k, v in partition.items():
         cond = cond & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
+    spec = ", ".join(f"`{k}` = {_literal(v)}" for k, v in partition.items())
+
+    def insert(rows: DataFrame, how: str) -> None:
+        view = fresh_table_name("compact_view")
+        rows.createOrReplaceTempView(view)
+        cols = ", ".join(f"`{c}`" for c in rows.columns)
+        spark.sql(f"INSERT {how} TABLE {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
+        spark.catalog.dropTempView(view)
+        spark.sql(f"REFRESH TABLE {table}")
+
     spec_text = "_".join(f"{k}_{v}" for k, v in partition.items())
     stage = stage_name(table) + "_" + re.sub(r"\W", "_", spec_text)
-    if not spark.catalog.tableExists(stage):
-        source.filter(cond).drop(*keys).write.format("parquet").saveAsTable(stage)
-        if spark.table(stage).count() != source.filter(cond).count():
-            raise RuntimeError(f"staging a partition of {table} into {stage} lost rows; stage kept")
-    view = fresh_table_name("compact_view")
-    spark.table(stage).repartition(num_files).createOrReplaceTempView(view)
-    spec = ", ".join(f"`{k}` = {_literal(v)}" for k, v in partition.items())
-    cols = ", ".join(f"`{c}`" for c in source.columns if c not in keys)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
-    spark.catalog.dropTempView(view)
+    restore_lost_rows(spark, spark.table(table).filter(cond).drop(*keys), stage, lambda lost: insert(lost, "INTO"))
+    stage_rows(spark, spark.table(table).filter(cond).drop(*keys), stage)
+    insert(spark.table(stage).repartition(num_files), "OVERWRITE")
     spark.sql(f"DROP TABLE {stage}")
 
 

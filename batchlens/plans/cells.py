@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions import signed_long
 from batchlens.operators import cells as C
-from batchlens.session import fresh_path, fresh_table_name
+from batchlens.session import fresh_path, fresh_table_name, stored
 from batchlens.sources import create_table, drop_table
 
 FAMILIES_PROPERTY = "cells.families"
@@ -147,6 +147,7 @@ def store_cells(spark: SparkSession, name: str, cells: DataFrame) -> None:
     _clustered(checked).write.insertInto(name)
 
 
+#: Names the families that a complete stage replaces; set before the first of them is overwritten.
 REWRITE_PROPERTY = "cells.rewrite"
 
 
@@ -155,32 +156,28 @@ def rewrite_stage(name: str) -> str:
     return f"{name}__rewrite_stage"
 
 
-def _overwrite_from_stage(spark: SparkSession, name: str, stage: str) -> None:
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect()}
-    families = [f for f in props.get(REWRITE_PROPERTY, "").split(",") if f]
-    staged = spark.table(stage).count()
-    for fam in families:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (family = '{fam}') "
-            f"SELECT rowkey, qualifier, value FROM {stage} WHERE family = '{fam}'"
-        )
-    written = spark.table(name).filter(F.col("family").isin(families)).count()
-    if written != staged:
-        raise RuntimeError(f"rewrote {written} cells of {name}, staged {staged}; stage kept as {stage}")
-    spark.sql(f"DROP TABLE {stage}")
-
-
 def finish_pending_rewrite(spark: SparkSession, name: str) -> bool:
-    """Complete a family rewrite that a failed run left staged; returns whether there was one."""
+    """Repair the store after a rewrite that stopped; returns whether there was one.
+
+    Staged cells that the store no longer has are put back. Cells that it has stay,
+    so later changes are kept. A stage without its property was never used and is
+    dropped. The stopped change itself may be half applied: apply it again.
+    """
     stage = rewrite_stage(name)
     if not spark.catalog.tableExists(stage):
         return False
-    _overwrite_from_stage(spark, name, stage)
+    if REWRITE_PROPERTY in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect()}:
+        staged = spark.table(stage).filter(F.col("family").isin(declared_families(spark, name)))
+        lost = stored(staged.join(read_cells(spark, name), ["rowkey", "family", "qualifier"], "left_anti"), "lost_cells")
+        if not lost.isEmpty():
+            _clustered(lost).write.insertInto(name)
+            spark.sql(f"REFRESH TABLE {name}")
+    spark.sql(f"DROP TABLE {stage}")
     return True
 
 
 def rewrite_families(spark: SparkSession, name: str, new_cells: DataFrame, families: Sequence[str]) -> None:
-    """Replace the content of ``families`` with ``new_cells``' rows of those families.
+    """Replace the content of ``families`` with ``new_cells``' rows of those families, in row key order.
 
     The rows are staged in a table that records the families it replaces;
     only then is each family partition overwritten from the stage. The stage
@@ -193,9 +190,18 @@ def rewrite_families(spark: SparkSession, name: str, new_cells: DataFrame, famil
     if spark.catalog.tableExists(stage):
         raise RuntimeError(f"{stage} holds an unfinished rewrite; call finish_pending_rewrite first")
     wanted = new_cells.filter(F.col("family").isin(list(families)))
-    _clustered(wanted).write.format("parquet").partitionBy("family").saveAsTable(stage)
+    wanted.select("rowkey", "qualifier", "value", "family").write.format("parquet").partitionBy("family").saveAsTable(stage)
     spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{REWRITE_PROPERTY}' = '{','.join(families)}')")
-    _overwrite_from_stage(spark, name, stage)
+    for family in families:
+        view = fresh_table_name("family_view")
+        cells = spark.table(stage).filter(F.col("family") == family).drop("family")
+        cells.repartitionByRange("rowkey").sortWithinPartitions("rowkey").createOrReplaceTempView(view)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (family = '{family}') SELECT rowkey, qualifier, value FROM {view}")
+        spark.catalog.dropTempView(view)
+    staged, written = spark.table(stage).count(), spark.table(name).filter(F.col("family").isin(list(families))).count()
+    if written != staged:
+        raise RuntimeError(f"rewrote {written} cells of {name}, staged {staged}; stage kept as {stage}")
+    spark.sql(f"DROP TABLE {stage}")
 
 
 def families_of(cells: DataFrame) -> list[str]:
@@ -238,6 +244,7 @@ def delete_rows_stored(spark: SparkSession, name: str, keys: DataFrame) -> DataF
 
 def delete_family_stored(spark: SparkSession, name: str, family: str) -> DataFrame:
     """Undeclare a family and drop its partition; other partitions stay as they are."""
+    finish_pending_rewrite(spark, name)
     families = [f for f in declared_families(spark, name) if f != family]
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (family = '{family}')")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{','.join(families)}')")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,6 +34,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/batchlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written below the shared folder and read back, so that it is worked out once."""
+    path = fresh_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def fresh_table_name(prefix: str) -> str:
     """A catalog table name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -7,16 +7,21 @@ from tests.conftest import rows, write_tables
 CELLS = "rowkey string, family string, qualifier string, value string"
 CHANGES = "seq bigint, op string, rowkey string, family string, qualifier string, value string"
 
-# Five made-up students with five cells each.
-STUDENTS = [
-    ("1", "s1", "id1", "1", "75", "82"), ("2", "s2", "id2", "1", "85", "67"), ("3", "s3", "id3", "2", "80", "80"),
-    ("4", "s4", "id4", "2", "60", "61"), ("5", "s5", "id5", "2", "70", "80"),
-]
+# Made-up people: row key, name, id, group and two scores.
+PEOPLE = """
+1   Odile   K-40  red    12  44
+2   Bram    K-41  blue   33  91
+21  Yusra   K-07  blue   58  59
+3   Pelle   K-93  green   9  60
+4   Noor    K-55  red    71  17
+5   Fintan  K-62  grey   26  38
+8   Zelda   K-18  green  47  99
+"""
 
 
 def _cells():
     out = []
-    for key, name, sid, cls, und, prog in STUDENTS:
+    for key, name, sid, cls, und, prog in map(str.split, PEOPLE.split("\n")[1:-1]):
         out += [(key, "name", "name", name), (key, "info", "student_id", sid), (key, "info", "class", cls),
                 (key, "score", "understanding", und), (key, "score", "programming", prog)]
     return out + [("10", "info", "note", "x"), ("39", "score", "programming", "n/a")]
@@ -47,14 +52,14 @@ def tables(spark):
 
 def test_views(spark, tables):
     scan = P.cells_scan(spark, tables).collect()
-    assert [r.rowkey for r in scan] == ["1", "10", "2", "3", "39", "4", "5"]
+    assert [r.rowkey for r in scan] == ["1", "10", "2", "21", "3", "39", "4", "5", "8"]
     assert scan[1].asDict() == {"rowkey": "10", "name": None, "student_id": None, "class": None,
                                 "understanding": None, "programming": None}
-    assert [r.rowkey for r in P.cells_scan_range(spark, tables).collect()] == ["2", "3", "39"]
+    assert [r.rowkey for r in P.cells_scan_range(spark, tables).collect()] == ["2", "21", "3", "39"]
     assert [r.rowkey for r in P.cells_scan_filter(spark, tables).collect()] == ["2", "3"]
     got = {r.rowkey: dict(r.cells) for r in P.cells_get_rows(spark, tables).collect()}
     assert set(got) == {"1", "2", "3", "4", "5", "10"}
-    assert got["1"]["score:programming"] == "82"
+    assert got["1"]["score:programming"] == "44"
     cols = {r.rowkey for r in P.cells_get_columns(spark, tables).collect()}
     assert cols == {"1", "2", "3", "4", "5"}
 
@@ -68,8 +73,8 @@ def test_apply_changes_last_write_wins(spark, tables):
     assert ("3", "name", "name") in after
     assert ("4", "info", "class") not in after and ("4", "info", "student_id") in after
     assert after[("6", "score", "design")] == "77"
-    assert after[("5", "info", "class")] == "2"
-    assert len(after) == 27 - 5 + 1 - 2 - 1 + 1
+    assert after[("5", "info", "class")] == "grey"
+    assert len(after) == 37 - 5 + 1 - 2 - 1 + 1
     rejected = {r.seq: r.reason for r in P.cells_rejected_changes(spark, tables).collect()}
     assert rejected == {12: "family", 13: "missing", 14: "op", 15: "missing"}
 
@@ -86,15 +91,15 @@ def test_apply_twice_is_stable(spark, tables):
 
 def test_stored_deletes_and_put(spark, tables):
     deleted = rows(P.cells_delete_rows(spark, tables))
-    assert not [r for r in deleted if r[0] == "2"] and len(deleted) == 22
+    assert not [r for r in deleted if r[0] == "2"] and len(deleted) == 32
     no_score = P.cells_delete_family(spark, tables)
     assert {r.family for r in no_score.collect()} == {"name", "info"}
     put = {(r.rowkey, r.family, r.qualifier): r.value for r in P.cells_put(spark, tables).collect()}
-    assert put[("5", "score", "programming")] == "90" and len(put) == 27
+    assert put[("5", "score", "programming")] == "90" and len(put) == 37
     drops = [tuple(r) for r in P.cells_drop_table(spark, tables).collect()]
     assert drops == [(1, True, False), (2, False, False)]
     created = {r.family: r.cells for r in P.cells_create_table(spark, tables).collect()}
-    assert created == {"name": 5, "info": 11, "score": 11}
+    assert created == {"name": 7, "info": 15, "score": 15}
 
 
 def test_put_rejects_bad_input(spark):
@@ -123,3 +128,34 @@ def test_unfinished_rewrite_is_completed_first(spark, tables):
     assert P.finish_pending_rewrite(spark, name)
     assert rows(P.read_cells(spark, name)) == original
     assert not P.finish_pending_rewrite(spark, name)
+
+
+def _store_with_stage(spark, tables, ready):
+    """A store whose score family was staged by a run that then stopped."""
+    name = f"{P.work_database(spark)}.cells"
+    P.create_cells_table(spark, name)
+    P.store_cells(spark, name, P.cells_table(spark, tables))
+    scores = P.read_cells(spark, name).filter("family = 'score'")
+    scores.write.format("parquet").partitionBy("family").saveAsTable(P.rewrite_stage(name))
+    if ready:
+        spark.sql(f"ALTER TABLE {P.rewrite_stage(name)} SET TBLPROPERTIES ('{P.REWRITE_PROPERTY}' = 'score')")
+    return name
+
+
+@pytest.mark.parametrize("ready", [True, False])
+def test_cells_put_after_a_stopped_rewrite_stay(spark, tables, ready):
+    name = _store_with_stage(spark, tables, ready)
+    P.store_cells(spark, name, spark.createDataFrame([("77", "score", "design", "5")], CELLS))
+    before = P.read_cells(spark, name).count()
+    after = {tuple(r)[:3]: r.value for r in P.put_stored(spark, name, "5", "score", "programming", "1").collect()}
+    assert len(after) == before and after[("77", "score", "design")] == "5" and after[("5", "score", "programming")] == "1"
+
+
+def test_rewritten_families_are_in_row_key_order(spark, tables):
+    name = f"{P.work_database(spark)}.cells"
+    P.create_cells_table(spark, name)
+    many = spark.range(3000).selectExpr("cast(id * 7919 % 3000 as string) rowkey", "'info' family", "'note' qualifier", "'x' value").repartition(9)
+    P.rewrite_families(spark, name, many, ["info"])
+    for file in spark.table(name).inputFiles():
+        keys = [r.rowkey for r in spark.read.parquet(file).select("rowkey").collect()]
+        assert keys == sorted(keys)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from batchlens.operators import layout as L
 from batchlens.plans import layout as P
 from batchlens.plans.cells import work_database
+from batchlens.session import fresh_table_name
 from tests.conftest import write_tables
 
 VISITS = "userid int, media string, daytime int"
@@ -73,15 +74,34 @@ def test_insert_single_file_and_coalesce(spark, tables, tmp_dir):
     assert merged.rows_written == 2000 and 1 <= merged.files <= 4
 
 
-def test_compaction_rerun_finishes_from_kept_stage(spark, tables):
-    name = f"{work_database(spark)}.kept"
+def _stopped_compaction(spark, tables, ready=True):
+    """A table whose compaction stopped after staging; returns its name and the rows it should have."""
+    name = f"{work_database(spark)}.{fresh_table_name('stopped')}"
     ratings = spark.read.parquet(f"{tables}/ratings.parquet")
     ratings.repartition(10).write.format("parquet").saveAsTable(name)
-    # a run that staged the rows and then failed before overwriting
-    spark.table(name).write.format("parquet").saveAsTable(L.stage_name(name))
+    if ready:
+        L.stage_rows(spark, spark.table(name), L.stage_name(name))
+    else:
+        spark.table(name).limit(3).write.format("parquet").saveAsTable(L.stage_name(name))
+    return name, ratings
+
+
+def test_compaction_restores_rows_of_a_stopped_overwrite(spark, tables):
+    name, ratings = _stopped_compaction(spark, tables)
     spark.sql(f"TRUNCATE TABLE {name}")
-    before, after = L.compact_table(spark, name, 2)
+    ratings.limit(40).write.insertInto(name)
+    _, after = L.compact_table(spark, name, 2)
     assert after == 2 and spark.table(name).count() == ratings.count()
+    assert ratings.exceptAll(spark.table(name)).isEmpty()
+    assert not spark.catalog.tableExists(L.stage_name(name))
+
+
+@pytest.mark.parametrize("ready", [True, False])
+def test_compaction_keeps_rows_added_after_a_stopped_run(spark, tables, ready):
+    name, ratings = _stopped_compaction(spark, tables, ready)
+    ratings.limit(50).selectExpr("user_id + 10000000", "movie_id", "rating").write.insertInto(name)
+    L.compact_table(spark, name, 2)
+    assert spark.table(name).count() == ratings.count() + 50
     assert not spark.catalog.tableExists(L.stage_name(name))
 
 

@@ -9,10 +9,10 @@ EMP = "name string, year int, salary double"
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # made-up people; the queries ask for two names and the years 23, 24 and below 30
     emp = [
-        ("Mira Solden", 23, 3000.0), ("Tomas Feld", 24, 5000.0), ("Rena Okoro", 27, 200.0),
-        ("Jun Halvard", 29, 8000.0), ("Tomas Feld", 24, 5000.0), ("Mira Solden", 31, 1.0),
-        (None, 24, 2.0), (None, 24, 2.0), (None, 23, 3.0), ("mira solden", 23, 1.0), ("x", None, None),
+        ("Ida Krone", 24, 11.25), ("Mira Solden", 30, 72.5), (None, 23, 13.0), ("Tomas Feld", 24, 64.0), ("Leo Anders", 24, 14.75),
+        ("Mira Solden", 29, 71.5), ("Tomas Feld", 24, 64.0), ("Ida Krone", 23, 10.5), (None, 24, 12.0), ("nobody", None, None),
     ]
     directory = [("S1", "Ann"), ("S2", None), ("s3", " Bo")]
     requests = [(1, "S1"), (2, "S2"), (3, "S3"), (4, None), (5, ""), (6, "S1 "), (7, "s3")]
@@ -32,8 +32,8 @@ def test_filters(spark, tables):
 
 
 def test_except_and_distinct(spark, tables):
-    # (29, Tomas Feld) and (29, None) survive; (28, *) pairs are removed, nulls equal
-    assert rows(P.except_rows(spark, tables)) == sorted([(29, "Tomas Feld"), (29, None)], key=repr)
+    # the pairs of 24-year-olds stay, a missing name included
+    assert rows(P.except_rows(spark, tables)) == sorted([(29, name) for name in ("Ida Krone", "Leo Anders", "Tomas Feld", None)], key=repr)
     assert rows(P.except_distinct_ordered(spark, tables)) == [("Tomas Feld", "A")]
     assert P.distinct_rows(spark, tables).count() == 9
 

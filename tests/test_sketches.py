@@ -3,23 +3,23 @@ from batchlens.plans import sketches as P
 from batchlens.session import fresh_path, fresh_table_name
 
 VISITS = "userid int, media string, daytime int"
-# eleven made-up visits of one media value, by day
-SMALL = [(6, "m", 20210918), (5, "m", 20210919), (6, "m", 20210921), (8, "m", 20210921), (9, "m", 20210921),
-         (4, "m", 20210922), (1, "m", 20210923), (2, "m", 20210924), (3, "m", 20210925), (4, "m", 20210926),
-         (5, "m", 20210927)]
+# By rule: on day d of the month, visitors d, d + 1 and 2 * d come, each of them twice.
+DAYS = range(1, 9)
+VISITORS = {20270100 + day: {day, day + 1, 2 * day} for day in DAYS}
 
 
 def test_load_merge_and_reload(spark):
-    visits = spark.createDataFrame(SMALL + [(None, "m", 20210921), (None, "n", None), (7, "M ", 20210921)], VISITS)
+    visits = [(user, "north", day) for day, users in VISITORS.items() for user in users] * 2
+    visits = spark.createDataFrame([*visits, (None, "north", 20270103), (None, "south", None), (50, "North ", 20270103)], VISITS)
     name = fresh_table_name("sk")
     table = P.load_visit_sketches(visits, name, fresh_path(spark, name))
-    assert table.count() == 11
-    day = {r.media: r.daily_unique_users for r in H.unique_users_on(table, 20210921).collect()}
-    assert day == {"m": 3, "M ": 1}
+    assert table.count() == len(DAYS) + 2
+    day = {r.media: r.daily_unique_users for r in H.unique_users_on(table, 20270103).collect()}
+    assert day == {"north": len(VISITORS[20270103]), "North ": 1}
     period = {r.media: r.unique_users for r in H.sketch_estimates(table, ["media"], "unique_users").collect()}
-    assert period == {"m": 8, "M ": 1, "n": 0}
+    assert period == {"north": len(set().union(*VISITORS.values())), "North ": 1, "south": 0}
     again = P.load_visit_sketches(visits, name)
-    assert again.count() == 22
+    assert again.count() == 2 * (len(DAYS) + 2)
     assert {r.media: r.unique_users for r in H.sketch_estimates(again, ["media"], "unique_users").collect()} == period
 
 

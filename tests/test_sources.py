@@ -1,6 +1,7 @@
 import os
 
 from batchlens.sources import read_documents, read_lines, write_text
+from batchlens.sources.files import read_lines_at_offsets
 from batchlens.sources.tables import create_table, drop_table, insert_select, insert_values, scan_table
 
 
@@ -31,6 +32,27 @@ def test_line_numbers_exact_across_splits(spark, tmp_dir):
     assert {d: [got[d][i] for i in range(len(got[d]))] for d in got} == expected
 
 
+def test_lines_survive_a_change_of_splits(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "wide")
+    os.makedirs(folder)
+    lines = [f"{i} " + "y" * 90 for i in range(60_000)]
+    with open(os.path.join(folder, "log"), "w") as fh:
+        fh.write("\n".join(lines))
+    numbered, placed = read_lines(spark, folder), read_lines_at_offsets(spark, folder)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    try:
+        found = {r.line_no: r.line for r in numbered.collect()}
+        offsets = {r.byte_offset: r.line for r in placed.collect()}
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert found == dict(enumerate(lines))
+    at = 0
+    for line in lines:
+        assert offsets.pop(at) == line
+        at += len(line) + 1
+    assert not offsets
+
+
 def test_documents_and_names(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "docs")
     os.makedirs(folder)
@@ -42,7 +64,7 @@ def test_documents_and_names(spark, tmp_dir):
     docs = {r.doc: r.text for r in read_documents(spark, folder).collect()}
     assert docs == {"a b+c%20[x]|y.md": "one\r\ntwo\n", "é数据": "x"}
     out = os.path.join(tmp_dir, "out")
-    write_text(spark.createDataFrame([("b",), ("a",)], "line string").orderBy("line"), out, single_file=True)
+    write_text(spark.createDataFrame([("b",), ("a",)], "line string").repartition(2), out, sort_by="line")
     parts = [p for p in os.listdir(out) if p.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as fh:

@@ -1,8 +1,10 @@
+from collections import Counter
+
 from batchlens.operators import text_index as X
 from batchlens.plans import text_index as P
 from tests.conftest import rows, write_tables
 
-CORPUS = [("1", "it is what it is"), ("2", "what is it"), ("3", "it is a banana")]
+CORPUS = [("k", "red kite over red hill"), ("m", "kite festival"), ("p", "hill over the old river hill")]
 
 
 def _docs(spark, data=CORPUS):
@@ -11,16 +13,11 @@ def _docs(spark, data=CORPUS):
 
 def test_small_corpus_index(spark):
     tf = X.term_frequencies(X.tokenize_lines(_docs(spark)))
-    assert tf.groupBy().sum("tf").first()[0] == 12
-    assert tf.count() == 10
+    assert tf.groupBy().sum("tf").first()[0] == 13
+    assert tf.count() == 11
     index = {r.word: [(p.doc, p.tf) for p in r.postings] for r in X.inverted_index(tf).collect()}
-    assert index == {
-        "a": [("3", 1)],
-        "banana": [("3", 1)],
-        "is": [("1", 2), ("2", 1), ("3", 1)],
-        "it": [("1", 2), ("2", 1), ("3", 1)],
-        "what": [("1", 1), ("2", 1)],
-    }
+    counts = {doc: Counter(text.split(" ")) for doc, text in CORPUS}
+    assert index == {word: [(doc, n[word]) for doc, n in counts.items() if n[word]] for word in set().union(*counts.values())}
 
 
 EDGE = [
@@ -56,11 +53,11 @@ def test_styles(spark):
     tf = X.term_frequencies(X.tokenize_lines(_docs(spark)))
     numbers = X.number_documents(_docs(spark))
     lines = {s: {r.word: r.line for r in X.index_report(tf, s, numbers).collect()} for s in ["braces", "tuple", "spaced", "map"]}
-    assert lines["braces"]["is"] == '"is" : {(1,2), (2,1), (3,1)}'
-    assert lines["tuple"]["is"] == "(is,[(1,2), (2,1), (3,1)])"
-    assert lines["spaced"]["is"] == '"is": {(1, 2),(2, 1),(3, 1)}'
-    assert lines["map"]["is"] == "(is,Map(0 -> 2, 1 -> 1, 2 -> 1))"
-    assert lines["map"]["banana"] == "(banana,Map(2 -> 1))"
+    assert lines["braces"]["hill"] == '"hill" : {(k,1), (p,2)}'
+    assert lines["tuple"]["hill"] == "(hill,[(k,1), (p,2)])"
+    assert lines["spaced"]["hill"] == '"hill": {(k, 1),(p, 2)}'
+    assert lines["map"]["hill"] == "(hill,Map(0 -> 1, 2 -> 2))"
+    assert lines["map"]["festival"] == "(festival,Map(1 -> 1))"
 
 
 def test_document_numbers_follow_binary_order_across_partitions(spark):

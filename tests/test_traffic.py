@@ -108,3 +108,16 @@ def test_report_job_over_files(spark, tmp_dir):
     assert bad == [("a.log", offset_a, "short", "bad\tline"), ("b.log", offset_b, "upflow", _line("0300", "x", "1"))]
     with pytest.raises(Exception):
         P.traffic_report_job(spark, folder, report, os.path.join(tmp_dir, "rejects2"))
+
+
+def test_sums_do_not_depend_on_the_order_of_rows(spark):
+    from pyspark.sql import functions as F
+
+    from batchlens.functions import checked_sum
+
+    top = 2**63 - 1
+    for values in ([top, 5, -5], [5, top, -5], [-5, 5, top]):
+        rows = spark.createDataFrame([(v,) for v in values], "v long").coalesce(1)
+        assert rows.agg(checked_sum(F.col("v"))).first()[0] == top
+    with pytest.raises(Exception, match="overflows"):
+        spark.createDataFrame([(top,), (1,)], "v long").agg(checked_sum(F.col("v"))).collect()
