@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.llm.word_tokens import encoder
-from batchlens.session import fresh_path
+from batchlens.session import stored
 
 #: Documents of one length are ranked in groups of about so many rows.
 RANKED_ROWS = 50_000
@@ -113,9 +113,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     shared folder, since they are read to count lengths, to rank and to place.
     """
     spark = pieces.sparkSession
-    stored = fresh_path(spark, "pieces")
-    pieces.write.parquet(stored)
-    pieces = spark.read.parquet(stored)
+    pieces = stored(pieces, "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
     columns = "length long, first long, many long, sequence long, offset long"
     places = spark.createDataFrame(pd.DataFrame(plan_sequences(counts, capacity), columns=["length", "first", "many", "sequence", "offset"]), columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.session import fresh_path
+from batchlens.session import stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -140,10 +140,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     text counts as empty. Measures are stored once below the cluster's shared
     folder, for the references and for the comparison with them.
     """
-    spark = documents.sparkSession
-    stored = fresh_path(spark, "quality")
-    _measure(documents).write.parquet(stored)
-    measured = spark.read.parquet(stored)
+    measured = stored(_measure(documents), "quality")
     known = language_references(measured).agg(F.collect_list(F.struct("lang", "class_shares", "common", "common_shares")).alias("_all"))
     own = F.filter("_all", lambda r: r["lang"] == F.col("lang"))
     shares = F.transform("_classes", lambda count: count / F.greatest("_length", F.lit(1)))
