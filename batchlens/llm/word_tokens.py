@@ -25,7 +25,7 @@ SPACES = "\t-\r \x85\xa0  -     　"
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct stretches kept in memory; beyond that the cache starts anew.
-CACHE_ENTRIES = 120_000
+CACHE_ENTRIES = 160_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -58,22 +58,23 @@ def _merger(stated: dict) -> Callable[[str], Iterable[int]] | None:
 
 
 class _Stretches(dict):
-    """Packed ids of a stretch of text that no word crosses the ends of."""
+    """Packed ids of a stretch of text that no word crosses the ends of, by what follows its ``prefix``."""
 
-    def __init__(self, encode: Callable[[str], array], merge: Callable[[str], Iterable[int]], pattern: str, lower: bool):
-        self.encode, self.merge, self.split, self.lower = encode, merge, regex.compile(pattern).findall, lower
+    def __init__(self, encode: Callable[[str], array], merge: Callable[[str], Iterable[int]], pattern: str, lower: bool, prefix: str = ""):
+        self.prefix, self.encode, self.merge, self.split, self.lower = prefix, encode, merge, regex.compile(pattern).findall, lower
 
-    def __missing__(self, stretch: str) -> bytes:
+    def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        if max(stretch) >= "\u0250":
+        stretch = self.prefix + key
+        if max(stretch, default="") >= "\u0250":
             # beyond Latin letters, libraries differ in what they compose and in what is a letter
             ids = self.encode(stretch)
         else:
             text = stretch.lower() if self.lower else stretch
             words = [text] if text.removeprefix(" ").isalpha() else self.split(text)
             ids = array("I", [number for word in words for number in self.merge(word)])
-        self[stretch] = packed = ids.tobytes()
+        self[key] = packed = ids.tobytes()
         return packed
 
 
@@ -84,13 +85,14 @@ class TextEncoder:
         self.spec = spec
         stated = json.loads(spec)
         self.special = [token["content"] for token in stated["added_tokens"]]
-        self.stretches = None
+        self.stretches = self.after_space = None
         splitter, normalizer = stated["pre_tokenizer"] or {}, stated["normalizer"]
         steps = splitter.get("pretokenizers", [splitter])
         merge = _merger(stated) if stated["model"]["type"] == "BPE" and steps[-1].get("type") == "ByteLevel" else None
         if merge and splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"] and not normalizer:
             # a word may take the one space before it; other white space stands alone
             self.stretches = _Stretches(self.whole, merge, BYTE_LEVEL_WORDS, lower=False)
+            self.after_space = _Stretches(self.whole, merge, BYTE_LEVEL_WORDS, lower=False, prefix=" ")
             self.cut = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         elif merge and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
             # white space separates words and is dropped
@@ -116,6 +118,13 @@ class TextEncoder:
             return b""
         if self.stretches is None or any(token in text for token in self.special):
             return self.whole(text).tobytes()
+        if self.after_space is not None and "  " not in text:
+            # a single space always belongs to what follows it
+            first, *others = text.split(" ")
+            return self.stretches[first] + b"".join(map(self.after_space.__getitem__, others))
+        if self.after_space is None and not any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            # but for these four, ``split`` has the tokenizer's own idea of white space
+            return b"".join(map(self.stretches.__getitem__, text.split()))
         return b"".join(map(self.stretches.__getitem__, self.cut(text)))
 
 

@@ -30,7 +30,13 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(name):
     def check(text):
         assert np.frombuffer(own.packed(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(" \n\tab'.1é\x1c\xa0"))
+    def check_spaces(text):
+        check.hypothesis.inner_test(text)
+
     check()
+    check_spaces()
     for text in ODD:
         assert np.frombuffer(own.packed(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
