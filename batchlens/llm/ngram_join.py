@@ -89,7 +89,8 @@ def _sets(documents: DataFrame, likely: DataFrame) -> DataFrame:
     """``doc_id``, ``key`` (one for each different set), ``n`` and ``shingles`` of the ``likely`` documents.
 
     A bitmap of fixed size tells tasks nearly all other texts apart, so that these
-    are neither hashed again nor shuffled; a join drops the few that are left.
+    are neither hashed again nor shuffled. The few that slip through do no harm:
+    they are compared like the others.
     """
     spark = documents.sparkSession
     place = _slot()
@@ -107,8 +108,7 @@ def _sets(documents: DataFrame, likely: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n": pd.Series([len(s) for s in sets], dtype="int64"), "shingles": pd.Series(sets, dtype=object)})
 
     found = documents.withColumn("slot", place).mapInPandas(of, "doc_id long, n long, shingles array<long>")
-    keyed = found.where("n > 0").withColumn("key", F.struct(F.xxhash64("shingles"), F.hash("shingles"), "n"))
-    return keyed.join(likely, "doc_id", "left_semi")
+    return found.where("n > 0").withColumn("key", F.struct(F.xxhash64("shingles"), F.hash("shingles"), "n"))
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
