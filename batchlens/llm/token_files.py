@@ -144,7 +144,7 @@ def read_token_files(files: DataFrame, vocabulary: int) -> DataFrame:
     Returns ``doc_id``, ``start`` (the number of ids of all documents before it),
     ``n_tokens`` and ``ids``, little-endian unsigned 32-bit integers.
     """
-    bits = bits_for(vocabulary)
+    bits, tasks = bits_for(vocabulary), max(1, files.count())
     # one row per file, so one task can add them up
     before = F.sum("n_ids").over(Window.orderBy("first_id", "path").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.withColumn("start", F.coalesce(before, F.lit(0)))
@@ -165,4 +165,4 @@ def read_token_files(files: DataFrame, vocabulary: int) -> DataFrame:
             if rows:
                 yield pd.DataFrame(rows)
 
-    return placed.select("path", "start").repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary")
+    return placed.select("path", "start").repartitionByRange(tasks, "start", "path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary")
