@@ -8,18 +8,20 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
 from batchlens.operators import traffic as T
 from batchlens.operators.lookup import lookup_with_default
-from batchlens.streaming.sinks import keyed_writer, simple_schema
+from batchlens.streaming.sinks import BATCH_COL, keyed_writer, read_batches, simple_schema, write_batch
 
 TOTALS_SCHEMA = simple_schema("phone string, upflow bigint, downflow bigint, sumflow bigint")
-HOURLY_SCHEMA = simple_schema(
-    "window_start timestamp, window_end timestamp, phone string, upflow bigint, downflow bigint, sumflow bigint"
-)
+HOURLY_SUMS_SCHEMA = simple_schema("window_start timestamp, window_end timestamp, phone string")
+HOURLY_SUMS_SCHEMA = HOURLY_SUMS_SCHEMA.add("upflow", DecimalType(38, 0)).add("downflow", DecimalType(38, 0))
+LEFT_OUT_SCHEMA = simple_schema("log_file string, byte_offset bigint, reason string, line string")
+NEWEST_SCHEMA = simple_schema("newest bigint")
 RATING_STATS_SCHEMA = simple_schema("movie_id bigint, n_ratings bigint, sum_rating bigint, avg_rating double")
 VISIT_SKETCH_SCHEMA = simple_schema("daytime int, media string, hll binary, unique_users bigint")
 LINE_KEYS = ["log_file", "byte_offset"]
@@ -63,13 +65,44 @@ def traffic_hourly(
     """Per phone and event-time hour, the summed traffic of valid lines.
 
     Event time is field 0 in epoch milliseconds. Lines arriving more than
-    ``lateness`` behind the newest event time seen are dropped, and hours
-    older than that are evicted from the state.
+    ``lateness`` behind the newest event time of earlier micro-batches are not
+    summed but kept apart, as are lines without a usable time: read them with
+    :func:`left_out_lines`, and the sums with :func:`hourly_totals`. A time in the
+    future never moves the limit.
+
+    Each micro-batch writes its own sums below ``result``, so there is no state to
+    keep, and a repeated micro-batch replaces what it wrote before.
     """
-    valid = T.traffic_parse(lines, LINE_KEYS + ["line"])
-    hourly = T.traffic_hourly(T.with_event_time(valid).withWatermark("event_time", lateness))
-    sink = keyed_writer(result, HOURLY_SCHEMA, ["window_start", "window_end", "phone"])
-    return _start(hourly, checkpoint, available_now, "traffic_hourly", sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(batch.sparkSession, f"{result}/newest", NEWEST_SCHEMA).filter(F.col(BATCH_COL) < batch_id)
+        limit = F.timestamp_micros(F.lit(earlier.agg(F.max("newest")).first()[0]).cast("bigint")) - F.expr(f"INTERVAL {lateness}")
+        time = F.col("event_time")
+        reason = F.when(time.isNull(), "time").when(time < limit, "late")
+        timed = T.traffic_parse(batch, LINE_KEYS + ["line"]).withColumn("event_time", T.event_time(F.col("line")))
+        judged = timed.withColumn("reason", reason).persist()
+        try:
+            sums = T.by_hour(judged.filter("reason is null")).groupBy(*T.HOUR_KEYS).agg(
+                *[F.sum(F.col(c).cast("decimal(28,0)")).alias(c) for c in ("upflow", "downflow")]
+            )
+            write_batch(sums, batch_id, f"{result}/sums")
+            write_batch(judged.filter("reason is not null").select(*LEFT_OUT_SCHEMA.names), batch_id, f"{result}/left_out")
+            newest = F.max(F.when(time <= F.current_timestamp(), F.unix_micros(time)))
+            write_batch(judged.agg(newest.alias("newest")), batch_id, f"{result}/newest")
+        finally:
+            judged.unpersist()
+
+    return _start(lines, checkpoint, available_now, "traffic_hourly", write, mode="append")
+
+
+def hourly_totals(spark: SparkSession, result: str) -> DataFrame:
+    """The sums of :func:`traffic_hourly` over all micro-batches so far."""
+    return T.sum_hours(read_batches(spark, f"{result}/sums", HOURLY_SUMS_SCHEMA))
+
+
+def left_out_lines(spark: SparkSession, result: str) -> DataFrame:
+    """Valid lines that :func:`traffic_hourly` did not sum, with the reason: ``late`` or ``time``."""
+    return read_batches(spark, f"{result}/left_out", LEFT_OUT_SCHEMA).drop(BATCH_COL)
 
 
 def rating_stats(ratings: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

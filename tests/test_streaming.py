@@ -41,16 +41,20 @@ def test_traffic_totals_survive_restart_and_quarantine(spark, tmp_dir):
         ("a", 2, "short"), ("b", 1, "upflow")]
 
 
-def test_hourly_drops_lines_beyond_lateness(spark, tmp_dir):
+def test_hourly_keeps_lines_beyond_lateness_apart(spark, tmp_dir):
     src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
     hour = 3_600_000
     _arrive(spark, src, [("a", 0, _line(10 * hour, "p", "1", "0"))], LOG)
     _run([J.traffic_hourly(parquet_stream(spark, src, LOG), out, ck, "1 hour")])
     # the watermark is now 9h; a line at 9h30 is still on time, one at 2h is too late
-    _arrive(spark, src, [("b", 0, _line(9 * hour + hour // 2, "p", "2", "0")), ("b", 1, _line(2 * hour, "p", "4", "0"))], LOG)
+    _arrive(spark, src, [("b", 0, _line(9 * hour + hour // 2, "p", "2", "0")), ("b", 1, _line(2 * hour, "p", "4", "0")),
+                        ("b", 2, _line("9" * 18, "p", "8", "0")), ("b", 3, _line(2**47, "q", "16", "0"))], LOG)
     _run([J.traffic_hourly(parquet_stream(spark, src, LOG), out, ck, "1 hour")])
-    got = read_latest(spark, out, J.HOURLY_SCHEMA, ["window_start", "window_end", "phone"])
-    assert sorted(r.upflow for r in got.collect()) == [1, 2]
+    # a line from the far future is summed, but makes no later line late
+    _arrive(spark, src, [("c", 0, _line(10 * hour, "p", "32", "0"))], LOG)
+    _run([J.traffic_hourly(parquet_stream(spark, src, LOG), out, ck, "1 hour")])
+    assert sorted(r.upflow for r in J.hourly_totals(spark, out).collect()) == [2, 16, 33]
+    assert sorted((r.byte_offset, r.reason) for r in J.left_out_lines(spark, out).collect()) == [(1, "late"), (2, "time")]
 
 
 def test_rating_stats_and_lookups_exactly_once(spark, tmp_dir):
@@ -134,6 +138,6 @@ def test_hourly_stream_equals_batch_when_nothing_is_late(spark, tmp_dir):
     for part in (rows[:15], rows[15:]):
         _arrive(spark, src, part, LOG)
         _run([J.traffic_hourly(parquet_stream(spark, src, LOG), out, ck, "1000 days")])
-    got = sorted(tuple(r) for r in read_latest(spark, out, J.HOURLY_SCHEMA, ["window_start", "window_end", "phone"]).collect())
+    got = sorted(tuple(r) for r in J.hourly_totals(spark, out).collect())
     batch = T.traffic_hourly(T.with_event_time(T.traffic_parse(spark.createDataFrame(rows, LOG), ["line"])))
     assert got == sorted(tuple(r) for r in batch.collect())
