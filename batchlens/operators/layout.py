@@ -63,16 +63,9 @@ def files_per_value(df: DataFrame, col: str) -> DataFrame:
 
 
 def data_bytes(df: DataFrame) -> int:
-    """Summed size of the data files read by ``df``, from a file listing (no data is read).
-
-    The binary-file source reads file contents only when asked for them, so
-    selecting ``length`` costs one row per file.
-    """
-    files = df.inputFiles()
-    if not files:
-        return 0
-    listing = df.sparkSession.read.format("binaryFile").load(files).select("length")
-    return int(listing.agg(F.sum("length")).first()[0] or 0)
+    """Summed size of the data files that hold the rows of ``df``; no column is read."""
+    files = df.groupBy("_metadata.file_path").agg(F.first("_metadata.file_size").alias("bytes"))
+    return int(files.agg(F.sum("bytes")).first()[0] or 0)
 
 
 def auto_file_count(total_bytes: int, target_bytes: int = FILE_BYTES) -> int:

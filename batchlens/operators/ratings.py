@@ -35,6 +35,16 @@ def rating_by_age(ratings: DataFrame, viewers: DataFrame, movie_id: int = 2116)
     )
 
 
+def rating_by_film_and_age(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
+    """``(movie_id, age, avg_rating, n_ratings)``: every film's ratings by known viewers, per age band."""
+    return (
+        rated(ratings).select("user_id", "movie_id", "rating")
+        .join(viewers.select("user_id", "age"), "user_id")
+        .groupBy("movie_id", "age")
+        .agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings"))
+    )
+
+
 def top_movies_by_gender(
     ratings: DataFrame,
     viewers: DataFrame,

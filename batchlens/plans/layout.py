@@ -76,17 +76,22 @@ def insert_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def plain_name(table: str) -> str:
+    """A table's name without its database."""
+    return table.rpartition(".")[2]
+
+
 def compact_table_status(spark: SparkSession, table: str, num_files: int) -> DataFrame:
     """Compact ``table`` to ``num_files`` files and report ``(table, files_before, files_after)``."""
     before, after = L.compact_table(spark, table, num_files)
-    return spark.createDataFrame([(table, before, after)], "table string, files_before bigint, files_after bigint")
+    return spark.createDataFrame([(plain_name(table), before, after)], "table string, files_before bigint, files_after bigint")
 
 
 def compact_table_auto_status(spark: SparkSession, table: str, target_bytes: int = L.FILE_BYTES) -> tuple:
     """Compact ``table`` to its size over ``target_bytes`` files; ``(table, files_before, bytes_before, files_after)``."""
     size = L.data_bytes(spark.table(table))
     before, after = L.compact_table(spark, table, L.auto_file_count(size, target_bytes))
-    return (table, before, size, after)
+    return (plain_name(table), before, size, after)
 
 
 def partition_files(spark: SparkSession, table: str, col: str) -> DataFrame:

@@ -17,6 +17,13 @@ WHERE r.movie_id = 2116 AND r.rating IS NOT NULL
 GROUP BY v.age
 """
 
+RATING_BY_FILM_AND_AGE_SQL = """
+SELECT r.movie_id, v.age, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN viewers v USING (user_id)
+WHERE r.rating IS NOT NULL
+GROUP BY r.movie_id, v.age
+"""
+
 TOP_MOVIES_BY_GENDER_SQL = f"""
 WITH s AS (
   SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings
@@ -66,6 +73,12 @@ def rating_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rating_by_age(ratings, viewers, 2116)
 
 
+def rating_by_film_and_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every film's mean rating per age band of its known raters."""
+    ratings, viewers, _ = _tables(spark, tables_dir)
+    return R.rating_by_film_and_age(ratings, viewers)
+
+
 def top_movies_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten films men rate highest among films men rated more than 50 times."""
     ratings, viewers, movies = _tables(spark, tables_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import sketches as H
+from batchlens.operators.visitors import visitor_retention as returning_visitors
 from batchlens.session import fresh_path, fresh_table_name
 from batchlens.sources import create_table, insert_select
 
@@ -22,6 +23,22 @@ FROM media_visits GROUP BY daytime, media
 """
 
 
+# Visitors by day of first visit and days until a later one, in DuckDB SQL.
+VISITOR_RETENTION_SQL = """
+WITH v AS (
+  SELECT DISTINCT userid, CAST(try_strptime(CAST(daytime AS VARCHAR), '%Y%m%d') AS DATE) AS day
+  FROM media_visits WHERE userid IS NOT NULL AND daytime BETWEEN 10000101 AND 99991231
+), c AS (
+  SELECT userid, day, min(day) OVER (PARTITION BY userid) AS cohort FROM v WHERE day IS NOT NULL
+), n AS (
+  SELECT cohort, CAST(day - cohort AS INTEGER) AS days_after, count(*) AS visitors FROM c GROUP BY ALL
+)
+SELECT CAST(strftime(cohort, '%Y%m%d') AS INTEGER) AS cohort_day, n.days_after, n.visitors, s.visitors AS cohort_size,
+       n.visitors / s.visitors AS share
+FROM n JOIN (SELECT cohort, visitors FROM n WHERE days_after = 0) s USING (cohort)
+"""
+
+
 def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/media_visits.parquet")
 
@@ -76,3 +93,8 @@ def daily_unique_users_all_media(spark: SparkSession, tables_dir: str) -> DataFr
 def daily_unique_users_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct visitors and visit counts per (daytime, media)."""
     return H.exact_unique(visits(spark, tables_dir), ["daytime", "media"], "userid")
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of first visit, the visitors seen again on each later day."""
+    return returning_visitors(visits(spark, tables_dir))

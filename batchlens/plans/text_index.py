@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import text_index as X
-from batchlens.session import fresh_path, fresh_table_name
+from batchlens.session import fresh_path, fresh_table_name, stored
 from batchlens.sources import read_documents, write_text
+from batchlens.sources.files import file_name
 
 
 # The tokenizers, counts and report lines stated in DuckDB SQL over corpus_files.
@@ -103,9 +104,10 @@ def store_term_frequencies(tf: DataFrame, table: str, path: str | None = None) -
     """Store the flat index as a Parquet table, range-clustered by word, and return the table.
 
     Sorting by word inside range partitions lets a word lookup prune files
-    and row groups by their min/max statistics.
+    and row groups by their min/max statistics. A very common word's rows are
+    spread over several ranges by document.
     """
-    writer = tf.repartitionByRange("word").sortWithinPartitions("word", "doc").write.format("parquet")
+    writer = tf.repartitionByRange("word", "doc").sortWithinPartitions("word", "doc").write.format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.mode("errorifexists").saveAsTable(table)
@@ -140,15 +142,13 @@ def index_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_word_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings of each document's first token, plus one word absent from the corpus."""
-    docs = corpus(spark, tables_dir)
-    asked = X.first_tokens(docs).select("word").unionByName(spark.range(1).select(F.lit("zzzabsent").alias("word")))
-    return X.lookup_words(X.term_frequencies(X.tokenize_lines(docs)), asked)
+    """Postings of each document's first token, plus one word absent from the corpus, from the stored index."""
+    index = term_frequencies(spark, tables_dir)
+    first = X.first_tokens(corpus(spark, tables_dir)).select("word")
+    return X.lookup_words(index, first.unionByName(spark.range(1).select(F.lit("zzzabsent").alias("word"))))
 
 
 def _file_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    from batchlens.sources.files import file_name
-
     return spark.read.text(input_dir).select(
         file_name(F.col("_metadata.file_name")).alias("doc"), F.col("value").alias("line")
     )
@@ -166,13 +166,15 @@ def index_job(spark: SparkSession, input_dir: str, style: str, output_path: str
     if style in ("braces", "map"):
         lines = _file_lines(spark, input_dir)
         tf = X.term_frequencies(X.tokenize_line_rows(lines))
-        numbers = X.number_documents(lines) if style == "map" else None
+        # a file with content has a line, so the listing tells which files count
+        files = spark.read.format("binaryFile").load(input_dir).where("length > 0")
+        numbers = X.number_documents(files.select(file_name(F.col("_metadata.file_name")).alias("doc"))) if style == "map" else None
     elif style in ("tuple", "spaced"):
         tf = X.term_frequencies(X.tokenize_whole(read_documents(spark, input_dir)))
         numbers = None
     else:
         raise ValueError(f"unknown index style: {style}")
-    report = X.index_report(tf, style, numbers).orderBy("word")
+    report = stored(X.index_report(tf, style, numbers), "index_report").orderBy("word")
     if output_path is not None:
         write_text(report.select("line"), output_path)
     return report

@@ -11,6 +11,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from batchlens.session import fresh_table_name
+
 
 def _ddl(schema: StructType | str) -> str:
     if isinstance(schema, str):
@@ -65,12 +67,19 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, name: str, location: str | None = None) -> None:
-    """Create or replace ``name`` from ``df``, whatever the old table's schema."""
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet")
+    """Create or replace ``name`` from ``df``, whatever the old table's schema.
+
+    The rows are first written to a table of their own, which then takes the name,
+    so a query that fails leaves the old table as it was. ``location`` is a path
+    without files.
+    """
+    spark, fresh = df.sparkSession, fresh_table_name(name)
+    writer = df.write.mode("errorifexists").format("parquet")
     if location:
         writer = writer.option("path", location)
-    writer.saveAsTable(name)
+    writer.saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
 
 
 def drop_table(spark: SparkSession, name: str) -> bool:

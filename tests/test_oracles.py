@@ -18,11 +18,13 @@ CASES = [
     (traffic.traffic_by_phone, traffic.TRAFFIC_BY_PHONE_SQL),
     (traffic.traffic_top_phones, traffic.TRAFFIC_TOP_PHONES_SQL),
     (traffic.traffic_hourly, traffic.TRAFFIC_HOURLY_SQL),
+    (traffic.traffic_sessions, traffic.TRAFFIC_SESSIONS_SQL),
     (text_index.tokenize_lines, text_index.TOKENIZE_LINES_SQL),
     (text_index.tokenize_whole, text_index.TOKENIZE_WHOLE_SQL),
     (text_index.term_frequencies, text_index.TERM_FREQUENCIES_SQL),
     (text_index.index_top_words, text_index.INDEX_TOP_WORDS_SQL),
     (ratings.rating_by_age, ratings.RATING_BY_AGE_SQL),
+    (ratings.rating_by_film_and_age, ratings.RATING_BY_FILM_AND_AGE_SQL),
     (ratings.top_movies_by_gender, ratings.TOP_MOVIES_BY_GENDER_SQL),
     (ratings.most_active_reviewer, ratings.MOST_ACTIVE_REVIEWER_SQL),
     (ratings.reviewer_top_movies, ratings.REVIEWER_TOP_MOVIES_SQL),
@@ -34,6 +36,7 @@ CASES = [
     (relational.distinct_rows, relational.DISTINCT_ROWS_SQL),
     (relational.except_distinct_ordered, relational.EXCEPT_DISTINCT_ORDERED_SQL),
     (sketches.daily_unique_users_exact, sketches.DAILY_UNIQUE_USERS_EXACT_SQL),
+    (sketches.visitor_retention, sketches.VISITOR_RETENTION_SQL),
     (tables.table_create_and_load, tables.TABLE_CREATE_AND_LOAD_SQL),
     (cells.cells_apply_changes, cells.CELLS_APPLY_CHANGES_SQL),
     (cells.cells_rejected_changes, cells.CELLS_REJECTED_CHANGES_SQL),

@@ -76,6 +76,20 @@ def test_sum_overflow_fails(spark):
         P.traffic_by_phone(spark, logs).collect()
 
 
+def test_failed_query_leaves_the_old_table(spark):
+    from pyspark.sql import functions as F
+
+    from batchlens.sources import overwrite_table
+
+    overwrite_table(spark.range(3), "kept_table")
+    failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        overwrite_table(failing, "kept_table")
+    assert spark.table("kept_table").count() == 3
+    overwrite_table(spark.range(2).withColumnRenamed("id", "n"), "kept_table")
+    assert spark.table("kept_table").columns == ["n"] and spark.table("kept_table").count() == 2
+
+
 def test_overwrite_table_replaces_other_schema(spark, tables):
     spark.sql("DROP TABLE IF EXISTS phone_totals_case")
     spark.createDataFrame([(1,)], "x int").write.saveAsTable("phone_totals_case")
