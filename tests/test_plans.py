@@ -39,7 +39,7 @@ def test_top_k_without_full_sort(spark, tables):
 def test_traffic_reads_one_column_and_combines_before_shuffle(spark, tables):
     plan = _plan(traffic.traffic_by_phone(spark, tables))
     assert "ReadSchema: struct<line:string>" in plan
-    assert "partial_try_sum" in plan
+    assert "partial_sum" in plan
 
 
 def test_no_python_outside_file_tasks(spark, tables):

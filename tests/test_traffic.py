@@ -79,15 +79,17 @@ def test_sum_overflow_fails(spark):
 def test_failed_query_leaves_the_old_table(spark):
     from pyspark.sql import functions as F
 
+    from batchlens.session import fresh_table_name
     from batchlens.sources import overwrite_table
 
-    overwrite_table(spark.range(3), "kept_table")
+    name = fresh_table_name("kept")
+    overwrite_table(spark.range(3), name)
     failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception, match="stop"):
-        overwrite_table(failing, "kept_table")
-    assert spark.table("kept_table").count() == 3
-    overwrite_table(spark.range(2).withColumnRenamed("id", "n"), "kept_table")
-    assert spark.table("kept_table").columns == ["n"] and spark.table("kept_table").count() == 2
+        overwrite_table(failing, name)
+    assert spark.table(name).count() == 3
+    overwrite_table(spark.range(2).withColumnRenamed("id", "n"), name)
+    assert spark.table(name).columns == ["n"] and spark.table(name).count() == 2
 
 
 def test_overwrite_table_replaces_other_schema(spark, tables):
