@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.llm.ngram_join import BLOCK_SHINGLES, connect
 from batchlens.llm.shingles import BLOCK_BYTES, shingle_sets, shingles
+from batchlens.session import stored
 
 PERMUTATIONS = 128
 #: Neighbouring signature places that form one band; 32 bands of 4 find a pair
@@ -70,39 +72,32 @@ def fingerprint(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.withColumn("fingerprint", of(text))
 
 
-def similar_documents(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
+def similar_documents(documents: DataFrame, threshold: float = 0.75, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Linked pairs of different texts, verified on their whole shingle sets.
 
     ``documents`` has ``doc_id`` and ``text``. Copies with one fingerprint count
-    once, by their smallest id. Each text is compared with the first text of each
-    of its bands and with the one before it there, so that a band of any size
-    yields at most two pairs for each text; the pairs connect all texts of a
-    group that are alike. Returns ``left_id``, ``right_id`` and ``similarity``.
+    once, by their smallest id. Texts that share a band are compared in blocks of
+    about ``block_shingles``, and blocks with one another, however many texts a band
+    has. The pairs connect all texts that are alike, directly or through others,
+    without listing every pair of a group. Returns ``left_id``, ``right_id`` and
+    ``similarity``.
     """
     marked = fingerprint(documents.where("doc_id is not null").select("doc_id", "text"))
     texts = marked.groupBy("fingerprint").agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id"))
     width = BAND * 4
-    bands = texts.select(
-        "doc_id",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND - 1)), lambda k: F.substring("fingerprint", k * width + 1, F.lit(width)))).alias("place", "band"),
-    )
-    within = Window.partitionBy("place", "band").orderBy("doc_id")
-    pairs = (
-        bands.select(F.col("doc_id").alias("right_id"), F.array(F.first("doc_id").over(within), F.lag("doc_id").over(within)).alias("others"))
-        .select(F.explode("others").alias("left_id"), "right_id")
-        .where("left_id < right_id")
-        .distinct()
-    )
-
-    @F.pandas_udf("double")
-    def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-        sets = zip(shingle_sets(left), shingle_sets(right), strict=True)
-        shared = ((len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sets)
-        return pd.Series([both / (total - both) if total > both else 0.0 for both, total in shared])
-
-    left, right = (texts.select(F.col("doc_id").alias(f"{side}_id"), F.col("text").alias(f"{side}_text")) for side in ("left", "right"))
-    joined = pairs.join(left, "left_id").join(right, "right_id")
-    return joined.select("left_id", "right_id", jaccard("left_text", "right_text").alias("similarity")).where(F.col("similarity") >= threshold)
+    places = F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND - 1))
+    bands = texts.select("doc_id", F.explode(F.transform(places, lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width))))).alias("band"))
+    shared = bands.withColumn("texts", F.count("*").over(Window.partitionBy("band"))).where("texts > 1")
+    meeting = shared.groupBy("doc_id").agg(F.collect_set("band").alias("rarest"))
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [s.view(np.int64) for s in shingle_sets(batch["text"])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": pd.Series(map(len, found), dtype="int64"), "shingles": pd.Series(found, dtype=object), "rarest": batch["rarest"]})
+
+    held = texts.select("doc_id", "text").join(meeting, "doc_id").mapInPandas(sets, "doc_id long, n long, shingles array<long>, rarest array<long>")
+    links = connect(stored(held.where("n > 0"), "banded"), block_shingles, round(100 * threshold, 9)).where("left <> right")
+    return links.select(F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id"), "similarity")
 
 
 def with_next_document(documents: DataFrame) -> DataFrame:

@@ -126,16 +126,16 @@ def _rare_first(sets: DataFrame) -> DataFrame:
     return linkable.select("doc_id", "n", F.col("found.shingle").alias("shingles"), F.slice("found.shingle", 1, F.size("found") - needed + 1).alias("rarest"))
 
 
-def linked(both, left, right):
+def linked(both, left, right, percent: float = PERCENT):
     """Whether sets of these sizes link, given the size of their intersection."""
-    return 100 * both >= PERCENT * (left + right - both)
+    return 100 * both >= percent * (left + right - both)
 
 
 class Block:
     """Texts of one task: their sizes ``n`` and shared shingles, numbered from 0."""
 
-    def __init__(self, n: np.ndarray, shingles: list[np.ndarray]):
-        self.n = n
+    def __init__(self, n: np.ndarray, shingles: list[np.ndarray], percent: float = PERCENT):
+        self.n, self.percent = n, percent
         lengths = np.array([len(s) for s in shingles])
         self.starts = np.concatenate([[0], np.cumsum(lengths)])
         self.values, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
@@ -156,41 +156,44 @@ class Block:
             marked[self.shingles(text)] = True
         return marked
 
-    def clusters(self) -> np.ndarray:
-        """For each text the first text of its cluster."""
+    def clusters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the first text of its cluster, a member it links to, and how many shingles they share."""
         first = np.arange(len(self.n))
-        rest = first.copy()
+        partner, shared, rest = first.copy(), self.n.copy(), first.copy()
         while len(rest):
             start, rest = rest[0], rest[1:]
             level = [start]
             while level and len(rest):
                 # no member shares more than the union does: only texts with enough in it are compared with members
                 union = self.overlap(self.mark(level), rest)
-                near, reached = rest[100 * union >= PERCENT * self.n[rest]], []
+                near, reached = rest[100 * union >= self.percent * self.n[rest]], []
                 for member in level:
                     if not len(near):
                         break
-                    hits = linked(self.overlap(self.mark([member]), near), self.n[member], self.n[near])
+                    both = self.overlap(self.mark([member]), near)
+                    hits = linked(both, self.n[member], self.n[near], self.percent)
+                    partner[near[hits]], shared[near[hits]] = member, both[hits]
                     reached += near[hits].tolist()
                     near = near[~hits]
                 first[reached] = start
                 rest = rest[~np.isin(rest, reached)]
                 level = reached
-        return first
+        return first, partner, shared
 
 
-def _clusters(texts: DataFrame) -> DataFrame:
-    """``doc_id`` with ``cluster``, the smallest id of the texts it links to within its block."""
+def _clusters(texts: DataFrame, percent: float) -> DataFrame:
+    """``doc_id`` with ``cluster``, the smallest id of the texts it links to within its block, and one of these as ``partner``."""
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("doc_id", ignore_index=True)
-        first = Block(block["n"].to_numpy(), block["shingles"].tolist()).clusters()
-        return pd.DataFrame({"doc_id": block["doc_id"], "cluster": block["doc_id"].to_numpy()[first]})
+        ids, n = block["doc_id"].to_numpy(), block["n"].to_numpy()
+        first, partner, shared = Block(n, block["shingles"].tolist(), percent).clusters()
+        return pd.DataFrame({"doc_id": ids, "cluster": ids[first], "partner": ids[partner], "similarity": shared / (n + n[partner] - shared)})
 
-    return texts.groupBy("part", "block").applyInPandas(link, "doc_id long, cluster long")
+    return texts.groupBy("part", "block").applyInPandas(link, "doc_id long, cluster long, partner long, similarity double")
 
 
-def _bridges(texts: DataFrame) -> DataFrame:
+def _bridges(texts: DataFrame, percent: float) -> DataFrame:
     """Links ``a``, ``b`` between clusters of different blocks, by one pair of texts for each two that meet in a shingle."""
     rare = texts.select("cluster", "doc_id", F.explode("rarest").alias("shingle")).groupBy("shingle", "cluster").agg(F.min("doc_id").alias("text"))
     first = F.min(F.struct("cluster", "text")).over(Window.partitionBy("shingle"))
@@ -199,10 +202,12 @@ def _bridges(texts: DataFrame) -> DataFrame:
     left, right = (texts.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("shingles").alias(f"{side}_shingles")) for side in ("left", "right"))
     compared = pairs.select("a", "b", "pair.left", "pair.right").join(left, "left").join(right, "right")
     both = F.size(F.array_intersect("left_shingles", "right_shingles"))
-    return compared.where(linked(both, F.col("left_n"), F.col("right_n"))).select("a", "b")
+    compared = compared.withColumn("both", both)
+    similarity = F.col("both") / (F.col("left_n") + F.col("right_n") - F.col("both"))
+    return compared.where(linked(F.col("both"), F.col("left_n"), F.col("right_n"), percent)).select("a", "b", "left", "right", similarity.alias("similarity"))
 
 
-def _late_links(texts: DataFrame) -> DataFrame:
+def _late_links(texts: DataFrame, percent: float) -> DataFrame:
     """All remaining links ``a``, ``b`` between clusters of different blocks.
 
     One side of such a link is outside the part's largest cluster. These texts
@@ -217,25 +222,34 @@ def _late_links(texts: DataFrame) -> DataFrame:
     sent = stored(wanted.select("doc_id", "part", "block").distinct().join(asking.select("doc_id", "n", "shingles", "cluster"), "doc_id"), "sent")
 
     def link(there: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        columns, found = ["a", "b", "left", "right", "similarity"], {}
         if not len(there) or not len(asked):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            return pd.DataFrame(columns=columns)
         every = pd.concat([there, asked], ignore_index=True)
-        block, cluster = Block(every["n"].to_numpy(), every["shingles"].tolist()), every["cluster"].to_numpy()
-        members, found = np.arange(len(there)), set()
+        ids, n, cluster = (every[c].to_numpy() for c in ("doc_id", "n", "cluster"))
+        block, members = Block(n, every["shingles"].tolist(), percent), np.arange(len(there))
         for own, texts in asked.groupby("cluster").groups.items():
             others, texts = members[cluster[members] != own], np.asarray(texts) + len(there)
-            near = texts[100 * block.overlap(block.mark(others), texts) >= PERCENT * block.n[texts]]
+            near = texts[100 * block.overlap(block.mark(others), texts) >= percent * n[texts]]
             for text in near.tolist():
-                hits = linked(block.overlap(block.mark([text]), others), block.n[text], block.n[others])
-                found.update((int(own), int(other)) for other in cluster[others[hits]])
-        return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+                both = block.overlap(block.mark([text]), others)
+                hits = linked(both, n[text], n[others], percent)
+                reached, places = np.unique(cluster[others[hits]], return_index=True)
+                for other, member, shared in zip(reached, others[hits][places], both[hits][places], strict=True):
+                    found[own, other] = (ids[text], ids[member], shared / (n[text] + n[member] - shared))
+        return pd.DataFrame([(*pair, *link) for pair, link in found.items()], columns=columns)
 
-    return texts.groupBy("part", "block").cogroup(sent.groupBy("part", "block")).applyInPandas(link, "a long, b long")
+    return texts.groupBy("part", "block").cogroup(sent.groupBy("part", "block")).applyInPandas(link, "a long, b long, left long, right long, similarity double")
 
 
-def _links(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect all texts with different ``sets`` that link, directly or through others."""
-    texts = stored(_rare_first(sets), "rare")
+def connect(texts: DataFrame, block_shingles: int = BLOCK_SHINGLES, percent: float = PERCENT) -> DataFrame:
+    """Links that connect all ``texts`` that link, directly or through others.
+
+    ``texts`` is stored and has ``doc_id``, ``n``, ``shingles`` and ``rarest``; texts
+    that link have one of their ``rarest`` in common. Pairs ``a``, ``b`` lead to the
+    first text of each cluster; ``left`` and ``right`` are two texts that link
+    themselves (or one text twice), with their ``similarity``.
+    """
     meeting = texts.select("doc_id", F.explode("rarest").alias("shingle")).withColumn("first", F.min("doc_id").over(Window.partitionBy("shingle")))
     parts = stored(components(meeting.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()), "parts")
     parted = texts.join(parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id")
@@ -244,15 +258,15 @@ def _links(sets: DataFrame, block_shingles: int) -> DataFrame:
     cut = stored(sizes.where(F.col("held") > block_shingles).select("part", F.ceil(F.col("held") / block_shingles).alias("blocks")), "cut")
     block = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
     blocks = parted.join(sizes.where("texts > 1").select("part"), "part", "left_semi").join(F.broadcast(cut), "part", "left").withColumn("block", block)
-    clusters = stored(_clusters(blocks.select("doc_id", "n", "shingles", "part", "block")), "clusters")
-    links = clusters.select(F.col("doc_id").alias("a"), F.col("cluster").alias("b"))
+    clusters = stored(_clusters(blocks.select("doc_id", "n", "shingles", "part", "block"), percent), "clusters")
+    links = clusters.select(F.col("doc_id").alias("a"), F.col("cluster").alias("b"), F.col("partner").alias("left"), F.col("doc_id").alias("right"), "similarity")
     if cut.isEmpty():
         return links
-    large = stored(blocks.where("blocks is not null").join(clusters, "doc_id"), "large")
-    bridges = stored(_bridges(large), "bridges")
-    joined = components(bridges.union(large.select(F.col("cluster").alias("a"), F.col("cluster").alias("b")).distinct()))
+    large = stored(blocks.where("blocks is not null").join(clusters.select("doc_id", "cluster"), "doc_id"), "large")
+    bridges = stored(_bridges(large, percent), "bridges")
+    joined = components(bridges.select("a", "b").union(large.select(F.col("cluster").alias("a"), F.col("cluster").alias("b")).distinct()))
     late = large.join(joined.withColumnRenamed("node", "cluster"), "cluster").drop("cluster").withColumnRenamed("component", "cluster")
-    return links.union(bridges).union(_late_links(late))
+    return links.union(bridges).union(_late_links(late, percent))
 
 
 def similar_groups(documents: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -268,7 +282,7 @@ def similar_groups(documents: DataFrame, block_shingles: int = BLOCK_SHINGLES) -
     sets = stored(_sets(documents, counted.where("likely").select("doc_id")), "sets")
     different = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     copies = sets.select("doc_id", "key").join(different.select("key", F.col("doc_id").alias("first")), "key")
-    links = _links(different.drop("key"), block_shingles)
+    links = connect(stored(_rare_first(different.drop("key")), "rare"), block_shingles).select("a", "b")
     groups = components(links.union(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     found = counted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

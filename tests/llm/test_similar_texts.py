@@ -92,3 +92,18 @@ def test_linked_pairs_are_verified(spark):
     groups = _brute_force(rows)
     pairs = fingerprints.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert pairs and all(r["similarity"] >= 0.75 and groups[r["left_id"]][1] == groups[r["right_id"]][1] for r in pairs)
+
+
+@pytest.mark.parametrize("block_shingles", [2_000_000, 2_000])
+def test_pairs_connect_every_edited_copy(spark, block_shingles):
+    # made-up texts: every copy is like the base, but no copy is like another
+    draw, base, rows = random.Random(1), [f"w{k}" for k in range(400)], []
+    for k in range(60):
+        copy = list(base)
+        for place in draw.sample(range(5, 395), 10):
+            copy[place] = f"x{k}"
+        rows.append((k + (k >= 30), " ".join(copy)))
+    rows.append((30, " ".join(base)))
+    pairs = fingerprints.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), block_shingles=block_shingles)
+    found = {r["node"]: r["component"] for r in components(pairs.selectExpr("left_id a", "right_id b")).collect()}
+    assert found == {k: group for k, (_, group) in _brute_force(rows).items()} == dict.fromkeys(range(61), 0)
