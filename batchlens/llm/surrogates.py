@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 
 _TITLES = "Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Srta|Signor|Signora|господин|госпожа|κύριος|κυρία"
 
+#: Small words inside names, which keep their place before a capital letter.
+_PARTICLES = "von|van|zu|zur|vom|de|der|den|del|della|di|da|do|dos|du|la|le|el|al|bin|ibn|ben"
+_SMALL = "".join(map(chr, filter(lambda code: chr(code).islower(), range(0x10000))))
+#: A name's word starts with a capital, or with any letter of a script without capitals.
+_PART = rf"(?:(?:{_PARTICLES})[ ])*(?![{_SMALL}])[^\W\d_]+(?:['’](?![{_SMALL}])[^\W\d_]+)*"
+
 #: What counts as an entity. Each kind's value is the group of the same name.
 ENTITIES = re.compile(
     r"""(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})
@@ -29,7 +35,7 @@ ENTITIES = re.compile(
     |(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?)(?P<secret>[A-Za-z0-9+/_-]{8,})
     |\b(?:"""
     + _TITLES
-    + r""")\b\.?\s(?P<name>[^\W\d_]+(?:[ -](?=[A-ZÀ-ÞΑ-ΩА-Я])[^\W\d_]+){0,2})""",
+    + rf""")\b\.?\s(?P<name>{_PART}(?:(?:[ -]|(?<=\b[^\W\d_])\.[ ]?){_PART}){{0,2}})""",
     re.VERBOSE,
 )
 
