@@ -6,12 +6,15 @@ So an entity has the same stand-in everywhere, different entities of a form neve
 share one, and none keeps its own value. Forms are kept: digits stay digits,
 letters keep case, script and their being vowels, card numbers keep a right or
 wrong check digit, and a name keeps its title and its ending, which carry gender.
+Every word of a name has its own stand-in, and words found in a name after a title
+are replaced wherever else the document has them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from functools import lru_cache
 
 import pandas as pd
@@ -39,6 +42,8 @@ ENTITIES = re.compile(
     re.VERBOSE,
 )
 
+WORD, PARTICLES = re.compile(r"[^\W\d_]+"), frozenset(_PARTICLES.split("|"))
+
 #: Letters that may stand for one another, by script and sound.
 ALPHABETS = (
     "0123456789",
@@ -60,6 +65,17 @@ ALPHABETS = (
 _ALPHABET_OF = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
 
 
+@lru_cache(maxsize=None)
+def _alphabet(letter: str) -> str | None:
+    """The letters that may stand for ``letter``: of scripts not in ``ALPHABETS``, the like ones among its 128 neighbours in Unicode."""
+    if letter in _ALPHABET_OF or not letter.isalpha():
+        return _ALPHABET_OF.get(letter)
+    start, kind = ord(letter) & ~127, unicodedata.category(letter)
+    # letters whose capital is no single letter stay, since a name's case is put back afterwards
+    like = [c for c in map(chr, range(start, start + 128)) if c not in _ALPHABET_OF and unicodedata.category(c) == kind and c in (c.upper().lower(), c.lower().upper())]
+    return "".join(like) if letter in like else None
+
+
 def _shuffled(value: int, size: int, key: bytes, back: bool = False) -> int:
     """A keyed permutation of the numbers below ``size``: a Feistel network, repeated until it lands there."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
@@ -101,20 +117,29 @@ def _check_sum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10
 
 
+def _other_word(word: str, key: bytes) -> str:
+    """The stand-in of one word of a name, the same in capitals and small letters."""
+    small = "".join(c.lower() if len(c.lower()) == 1 else c for c in word)
+    alphabets = [_alphabet(letter) for letter in small]
+    if len(word) > 3:
+        alphabets[-1] = None
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(word, _replace(small, key, alphabets), strict=True))
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The stand-in of an entity of one of the kinds in ``ENTITIES``."""
     if kind == "ip":
         number = next_on_cycle(int.from_bytes(bytes(map(int, value.split(".")))), 2**32, key)
         return ".".join(map(str, number.to_bytes(4)))
-    alphabets = [_ALPHABET_OF.get(letter) for letter in value]
+    if kind == "name":
+        return WORD.sub(lambda word: word[0] if word[0] in PARTICLES else _other_word(word[0], key), value)
+    alphabets = [_alphabet(letter) for letter in value]
     if kind == "secret" and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value):
         alphabets = ["0123456789abcdef" if value == value.lower() else "0123456789ABCDEF"] * len(value)
     elif kind == "phone":
         alphabets[: re.match(r"\+\d{1,3}?(?=\D|\d{6})", value).end()] = [None] * re.match(r"\+\d{1,3}?(?=\D|\d{6})", value).end()
     elif kind == "email":
         alphabets[value.rindex(".") :] = [None] * (len(value) - value.rindex("."))
-    elif kind == "name" and len(value) > 3:
-        alphabets[-1] = None
     elif kind == "card":
         digits = re.sub(r"\D", "", value)
         alphabets[-1] = None
@@ -124,6 +149,15 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return _replace(value, key, alphabets)
 
 
+def mentions(names: list[str]) -> re.Pattern | None:
+    """Finds the words of ``names`` wherever they stand alone, also in capitals; initials are left out."""
+    words = {word for name in names for word in WORD.findall(name) if len(word) > 1 and word not in PARTICLES}
+    forms = sorted({form for word in words for form in (word, word.upper(), word.capitalize())}, key=lambda form: (-len(form), form))
+    # Chinese and Japanese put no spaces between words
+    alone = [re.escape(form) if form[0] >= "\u2e80" else rf"(?<![^\W_]){re.escape(form)}(?![^\W_])" for form in forms]
+    return re.compile("|".join(alone)) if alone else None
+
+
 def replace_entities(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``documents`` with entities in ``text`` replaced, and a column ``entities`` that counts them by kind.
 
@@ -137,15 +171,23 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
         stand_in = lru_cache(maxsize=100_000)(surrogate)
 
         def clean(value: str | None) -> tuple[str | None, dict[str, int]]:
+            if value is None:
+                return None, {}
             found: dict[str, int] = {}
 
-            def change(match: re.Match) -> str:
-                kind = match.lastgroup
+            def change(kind: str, entity: str) -> str:
                 found[kind] = found.get(kind, 0) + 1
-                start, end = match.start(kind) - match.start(), match.end(kind) - match.start()
-                return match[0][:start] + stand_in(kind, match[kind], secret) + match[0][end:]
-
-            return (None, {}) if value is None else (ENTITIES.sub(change, value), found)
+                return stand_in(kind, entity, secret)
+
+            entities = [(m.lastgroup, *m.span(m.lastgroup)) for m in ENTITIES.finditer(value)]
+            named = mentions([value[start:end] for kind, start, end in entities if kind == "name"])
+            out, done = [], 0
+            for kind, start, end in [*entities, (None, len(value), len(value))]:
+                between = value[done:start]
+                out.append(named.sub(lambda m: change("name", m[0]), between) if named else between)
+                out.append(change(kind, value[start:end]) if kind else "")
+                done = end
+            return "".join(out), found
 
         return pd.DataFrame([clean(value) for value in column], columns=["text", "entities"])
 
