@@ -29,10 +29,21 @@ _SMALL = "".join(map(chr, filter(lambda code: chr(code).islower(), range(0x10000
 #: A name's word starts with a capital, or with any letter of a script without capitals.
 _PART = rf"(?:(?:{_PARTICLES})[ ])*(?![{_SMALL}])[^\W\d_]+(?:['’](?![{_SMALL}])[^\W\d_]+)*"
 
+#: Phone numbers without a country's "+": with an area code in brackets, as 3, 3 and 4 digits, or
+#: from a leading zero on. Years in brackets, dates and numbers without separators are none.
+_NATIONAL = r"""(?:
+        (?:1[ .-])?\((?!(?:19|20)\d\d\))\d{2,5}\)[ .-]?(?=(?:[ .-]?\d){5,10}(?!\d))\d{2,8}(?:[ .-]\d{2,5}){0,3}
+        |(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}
+        |(?!\d\d?[ ./-]\d\d?[ ./-](?:19|20)\d\d(?!\d)|\d+[ ]\d{4}-\d\d-\d\d)(?=(?:[ ./-]?\d){9,14}(?!\d))0\d{1,4}(?:[ ./-]\d{2,8}){1,5}
+    )"""
+
 #: What counts as an entity. Each kind's value is the group of the same name.
 ENTITIES = re.compile(
     r"""(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})
-    |(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w))
+    |(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)
+        |(?<![\w.,/+-])"""
+    + _NATIONAL
+    + r"""(?![\w:]|[.,/-]\d))
     |(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
     |(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))
     |(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?)(?P<secret>[A-Za-z0-9+/_-]{8,})
@@ -137,7 +148,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "secret" and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value):
         alphabets = ["0123456789abcdef" if value == value.lower() else "0123456789ABCDEF"] * len(value)
     elif kind == "phone":
-        alphabets[: re.match(r"\+\d{1,3}?(?=\D|\d{6})", value).end()] = [None] * re.match(r"\+\d{1,3}?(?=\D|\d{6})", value).end()
+        start = re.match(r"\+\d{1,3}?(?=\D|\d{6})|1(?=\D)|\(?0*", value).end()
+        alphabets[:start] = [None] * start
     elif kind == "email":
         alphabets[value.rindex(".") :] = [None] * (len(value) - value.rindex("."))
     elif kind == "card":
