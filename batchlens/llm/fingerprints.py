@@ -73,17 +73,20 @@ def fingerprint(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def similar_documents(documents: DataFrame, threshold: float = 0.75, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Linked pairs of different texts, verified on their whole shingle sets.
+    """Linked pairs of documents, verified on their whole shingle sets.
 
-    ``documents`` has ``doc_id`` and ``text``. Copies with one fingerprint count
-    once, by their smallest id. Texts that share a band are compared in blocks of
+    ``documents`` has ``doc_id`` and ``text``. Exact copies are linked to the one of
+    the smallest id, which stands for them in all other pairs. Texts without words
+    link with nothing. Texts that share a band are compared in blocks of
     about ``block_shingles``, and blocks with one another, however many texts a band
     has. The pairs connect all texts that are alike, directly or through others,
     without listing every pair of a group. Returns ``left_id``, ``right_id`` and
     ``similarity``.
     """
-    marked = fingerprint(documents.where("doc_id is not null").select("doc_id", "text"))
-    texts = marked.groupBy("fingerprint").agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id"))
+    named = documents.where("doc_id is not null").select("doc_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("copy", F.sha2("text", 256))
+    firsts = named.groupBy("copy").agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id"))
+    copies = named.select("copy", F.col("doc_id").alias("right_id")).join(firsts.select("copy", F.col("doc_id").alias("left_id")), "copy")
+    texts = fingerprint(firsts)
     width = BAND * 4
     places = F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND - 1))
     bands = texts.select("doc_id", F.explode(F.transform(places, lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width))))).alias("band"))
@@ -97,7 +100,8 @@ def similar_documents(documents: DataFrame, threshold: float = 0.75, block_shing
 
     held = texts.select("doc_id", "text").join(meeting, "doc_id").mapInPandas(sets, "doc_id long, n long, shingles array<long>, rarest array<long>")
     links = connect(stored(held.where("n > 0"), "banded"), block_shingles, round(100 * threshold, 9)).where("left <> right")
-    return links.select(F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id"), "similarity")
+    near = links.select(F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id"), "similarity")
+    return near.union(copies.where("left_id < right_id").select("left_id", "right_id", F.lit(1.0)).distinct())
 
 
 def with_next_document(documents: DataFrame) -> DataFrame:

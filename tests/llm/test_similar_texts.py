@@ -94,6 +94,14 @@ def test_linked_pairs_are_verified(spark):
     assert pairs and all(r["similarity"] >= 0.75 and groups[r["left_id"]][1] == groups[r["right_id"]][1] for r in pairs)
 
 
+def test_pairs_reach_every_document_with_a_partner(spark):
+    # made-up texts, the last of which have no partner but an exact copy
+    rows = [*_texts(), (900, "alone but for a copy of it"), (901, "alone but for a copy of it")]
+    pairs = fingerprints.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["node"]: r["component"] for r in components(pairs.selectExpr("left_id a", "right_id b")).collect()}
+    assert {k: found.get(k, k) for k, _ in rows} == {k: group for k, (_, group) in _brute_force(rows).items()}
+
+
 @pytest.mark.parametrize("block_shingles", [2_000_000, 2_000])
 def test_pairs_connect_every_edited_copy(spark, block_shingles):
     # made-up texts: every copy is like the base, but no copy is like another
