@@ -19,7 +19,7 @@ SYMBOLS = "[#*$%&|<>]"
 CLASSES = ("[A-Z]", "[0-9]", "[-.,;:!?'\"()]")
 #: Common words of a language that are compared, and the cells that words are hashed to for counting.
 COMMON_WORDS, CELLS = 16, 1 << 16
-#: Languages with a smaller share of the documents are held against the whole corpus.
+#: Languages with a smaller share of the documents have no reference of their own.
 LEAST_SHARE = 0.001
 
 #: A text with fewer words is too short to have a histogram.
@@ -97,17 +97,21 @@ def _sum(shares: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """For each usual language its shares of character classes and of its most common words.
+    """For each usual language and for the whole corpus (``lang`` is empty) the shares of character classes and of the most common words.
 
     ``measured`` has ``lang``, ``n_words``, ``_classes`` and ``_cells`` of every
     document. ``common`` has the most frequent words' cells, ``common_shares``
-    their shares of all words and what remains. There are at most
-    ``1 / LEAST_SHARE`` languages, so the result may be broadcast.
+    their shares of all words and what remains. Usual languages have ``LEAST_SHARE``
+    of the documents or more, so the result is small and may be broadcast.
     """
     classes = F.array(*[F.sum(F.col("_classes")[k]).cast("double") for k in range(len(CLASSES) + 3)])
-    sums = measured.where("lang is not null").groupBy("lang").agg(F.count("*").alias("texts"), F.sum("n_words").alias("n_words"), classes.alias("classes"))
-    usual = sums.orderBy(F.desc("texts"), "lang").limit(int(1 / LEAST_SHARE))
-    counts = measured.select("lang", F.explode("_cells").alias("cell")).groupBy("lang", "cell").count()
+    sums = [F.count("*").alias("texts"), F.sum("n_words").alias("n_words"), classes.alias("classes")]
+    corpus = measured.groupBy(F.lit("").alias("lang")).agg(*sums)
+    # one row is broadcast
+    languages = measured.where("lang <> ''").groupBy("lang").agg(*sums).join(F.broadcast(corpus.select(F.col("texts").alias("all_texts"))))
+    usual = languages.where(F.col("texts") >= LEAST_SHARE * F.col("all_texts")).drop("all_texts").union(corpus)
+    each = stored(measured.select("lang", F.explode("_cells").alias("cell")).groupBy("lang", "cell").count(), "words")
+    counts = each.where("lang <> ''").union(each.groupBy(F.lit("").alias("lang"), "cell").agg(F.sum("count").alias("count")).select("lang", "cell", "count"))
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "cell")
     common = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
     common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "cell", "count"))).alias("top"))
@@ -136,7 +140,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     Dropped are texts with fewer than ``MIN_WORDS`` words, texts with over half of
     their words in repeated runs of three (both ``base_failed``), and texts too far
     from the reference of their ``lang``. A null or unusual language is held against
-    the nearest reference; without any reference only ``base_failed`` counts. A null
+    the nearest reference, that of the whole corpus among them. A null
     text counts as empty. Measures are stored once below the cluster's shared
     folder, for the references and for the comparison with them.
     """
@@ -149,7 +153,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         counts = F.transform(r["common"], lambda cell: (F.size("_cells") - F.size(F.array_remove("_cells", cell))) / F.greatest("n_words", F.lit(1)))
         return _once(counts, lambda found: distance(F.concat(found, F.array(1 - _sum(found))), r["common_shares"]))
 
-    # the right side is one row of at most 1 / LEAST_SHARE short histograms
+    # the right side is one row of at most 1 / LEAST_SHARE + 1 short histograms
     compared = measured.join(F.broadcast(known)).withColumn("_near", F.when(F.size(own) > 0, own).otherwise(F.col("_all")))
     judged = compared.withColumns(
         {
