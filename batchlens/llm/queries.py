@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import fingerprints, language, licences, ngram_join, packing, quality, sentencepiece_codec, surrogates, token_files, url_filter
+from batchlens.llm import (
+    binary_codes,
+    filter_audit,
+    fingerprints,
+    language,
+    licences,
+    ngram_join,
+    packing,
+    quality,
+    sentencepiece_codec,
+    source_divergence,
+    surrogates,
+    token_files,
+    url_filter,
+)
 from batchlens.session import fresh_path
 
 
@@ -83,3 +97,18 @@ def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_pieces(documents, model), model)
     same = F.col("decoded") == F.replace(F.coalesce("text", F.lit("")), F.lit(sentencepiece_codec.SPACE), F.lit(" "))
     return decoded.select("doc_id", "piece_ids", same.alias("restored"))
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source lies from the others of its language, and the words that mark it."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return binary_codes.nearest_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes, in every order."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
