@@ -10,13 +10,13 @@ overwritten in the same job.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.session import fresh_table_name, stored
+from batchlens.sources.replacement import data_files as file_stats
+from batchlens.sources.replacement import partition_rows, replace_rows, settle
 
 FILE_BYTES = 128 * 1024 * 1024
 
@@ -52,11 +52,6 @@ def with_shuffle_partitions(spark: SparkSession, n: int, action: Callable[[], No
         spark.conf.set(key, before)
 
 
-def file_stats(df: DataFrame) -> DataFrame:
-    """``(file, rows)`` per data file read by ``df``."""
-    return df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def files_per_value(df: DataFrame, col: str) -> DataFrame:
     """``(col, files)``: how many data files hold each value of ``col`` (null included)."""
     return df.groupBy(col).agg(F.count_distinct(F.col("_metadata.file_path")).alias("files"))
@@ -73,99 +68,30 @@ def auto_file_count(total_bytes: int, target_bytes: int = FILE_BYTES) -> int:
     return max(1, total_bytes // target_bytes)
 
 
-def stage_name(table: str) -> str:
-    """The staging table of ``table``: same database, fixed suffix, so a rerun finds it."""
-    db, _, name = table.rpartition(".")
-    return f"{db + '.' if db else ''}{name}__compact_stage"
-
-
-#: Set on a staging table once it holds all rows and the table is about to be overwritten.
-READY = "compaction.ready"
-
-
-def stage_rows(spark: SparkSession, rows: DataFrame, stage: str) -> None:
-    """Write ``rows`` to the table ``stage``, count them, and mark it ready."""
-    rows.write.format("parquet").saveAsTable(stage)
-    if spark.table(stage).count() != rows.count():
-        spark.sql(f"DROP TABLE {stage}")
-        raise RuntimeError(f"{stage} did not get all rows; the table was left as it is")
-    spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{READY}' = 'true')")
+def compact_table(spark: SparkSession, table: str, num_files: int) -> tuple[int, int]:
+    """Rewrite ``table`` into ``num_files`` files (per partition, if partitioned).
 
+    Its rows, name, format, schema, partitioning and properties stay. If the run is
+    stopped at any point, the next one finishes it or starts again; see
+    :mod:`batchlens.sources.replacement`. Returns ``(files_before, files_after)``.
+    """
+    return _compact(spark, table, num_files, None)
 
-def restore_lost_rows(spark: SparkSession, current: DataFrame, stage: str, append: Callable[[DataFrame], None]) -> None:
-    """Give a table back the rows that a run stopped while overwriting took from it, and drop its stage.
 
-    Only rows that are staged but no longer in ``current`` are appended, so rows
-    that came later stay. A stage that was never ready is dropped: its run had not
-    touched the table.
-    """
-    if not spark.catalog.tableExists(stage):
-        return
-    if READY in {row.key for row in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect()}:
-        lost = stored(spark.table(stage).select(current.columns).exceptAll(current), "lost_rows")
-        if not lost.isEmpty():
-            append(lost)
-    spark.sql(f"DROP TABLE {stage}")
+def compact_partition(spark: SparkSession, table: str, partition: Mapping[str, object], num_files: int) -> tuple[int, int]:
+    """Rewrite one partition into ``num_files`` files; its siblings are not touched."""
+    return _compact(spark, table, num_files, partition)
 
 
-def compact_table(spark: SparkSession, table: str, num_files: int) -> tuple[int, int]:
-    """Rewrite ``table`` into ``num_files`` files (per partition, if partitioned).
+def _compact(spark: SparkSession, table: str, num_files: int, partition: Mapping[str, object] | None) -> tuple[int, int]:
+    def arrange(rows: DataFrame) -> DataFrame:
+        return rows.repartition(num_files)
 
-    The rows are staged in a table and counted; the table is then overwritten from
-    the stage, keeping its name, format, schema, partitioning and properties, and
-    the stage is dropped. If the overwrite stops half way, the next run first
-    restores the rows that are missing. Returns ``(files_before, files_after)``.
-    """
-    stage = stage_name(table)
-    restore_lost_rows(spark, spark.table(table), stage, lambda lost: lost.write.insertInto(table))
-    spark.sql(f"REFRESH TABLE {table}")
-    source = spark.table(table)
-    before = len(source.inputFiles())
-    stage_rows(spark, source, stage)
-    spark.table(stage).repartition(num_files).write.insertInto(table, overwrite=True)
-    spark.sql(f"REFRESH TABLE {table}")
-    after = len(spark.table(table).inputFiles())
-    spark.sql(f"DROP TABLE {stage}")
-    return before, after
-
-
-def compact_partition(
-    spark: SparkSession, table: str, partition: Mapping[str, object], num_files: int
-) -> None:
-    """Rewrite one partition into ``num_files`` files; sibling partitions are not touched.
-
-    The overwrite names the partition with a static ``PARTITION`` clause,
-    which replaces that partition only, whatever the session's overwrite mode.
-    A stopped run is repaired as in :func:`compact_table`.
-    """
-    keys = list(partition)
-    cond = F.lit(True)
-    for k, v in partition.items():
-        cond = cond & (F.col(k).isNull() if v is None else (F.col(k) == F.lit(v)))
-    spec = ", ".join(f"`{k}` = {_literal(v)}" for k, v in partition.items())
-
-    def insert(rows: DataFrame, how: str) -> None:
-        view = fresh_table_name("compact_view")
-        rows.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in rows.columns)
-        spark.sql(f"INSERT {how} TABLE {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
-        spark.catalog.dropTempView(view)
-        spark.sql(f"REFRESH TABLE {table}")
-
-    spec_text = "_".join(f"{k}_{v}" for k, v in partition.items())
-    stage = stage_name(table) + "_" + re.sub(r"\W", "_", spec_text)
-    restore_lost_rows(spark, spark.table(table).filter(cond).drop(*keys), stage, lambda lost: insert(lost, "INTO"))
-    stage_rows(spark, spark.table(table).filter(cond).drop(*keys), stage)
-    insert(spark.table(stage).repartition(num_files), "OVERWRITE")
-    spark.sql(f"DROP TABLE {stage}")
-
-
-def _literal(v: object) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, str):
-        return "'" + v.replace("'", "\\'") + "'"
-    return str(v)
+    settle(spark, table, arrange, partition)
+    rows = partition_rows(spark, table, partition)
+    before = file_stats(rows).agg(F.count("*").alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
+    replace_rows(spark, table, rows, arrange, partition, expected=before.rows)
+    return before.files, file_stats(partition_rows(spark, table, partition)).count()
 
 
 def insert_single_file(df: DataFrame, table: str, overwrite: bool = False) -> None:

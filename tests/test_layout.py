@@ -1,10 +1,13 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from batchlens.operators import layout as L
 from batchlens.plans import layout as P
 from batchlens.plans.cells import work_database
-from batchlens.session import fresh_table_name
+from batchlens.session import fresh_table_name, stored
+from batchlens.sources import replacement as R
 from tests.conftest import write_tables
 
 VISITS = "userid int, media string, daytime int"
@@ -74,35 +77,109 @@ def test_insert_single_file_and_coalesce(spark, tables, tmp_dir):
     assert merged.rows_written == 2000 and 1 <= merged.files <= 4
 
 
-def _stopped_compaction(spark, tables, ready=True):
-    """A table whose compaction stopped after staging; returns its name and the rows it should have."""
-    name = f"{work_database(spark)}.{fresh_table_name('stopped')}"
-    ratings = spark.read.parquet(f"{tables}/ratings.parquet")
-    ratings.repartition(10).write.format("parquet").saveAsTable(name)
-    if ready:
-        L.stage_rows(spark, spark.table(name), L.stage_name(name))
+def _as_is(rows):
+    return rows
+
+
+def _stopped(spark, name, when, partition=None):
+    """Leave a table as a compaction does that is killed before, in or after the overwrite of its files."""
+    rows = R.partition_rows(spark, name, partition)
+    R.stage_rows(spark, name, rows, partition, None)
+    folder = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type.removeprefix("file:")
+    if when == "in":
+        R.write_staged(spark, name, lambda rows: rows.repartition(4), partition)
+        files = [f.removeprefix("file://") for f in R.partition_rows(spark, name, partition).inputFiles()]
+        for file in files[:2]:
+            os.remove(file)
+        os.makedirs(f"{folder}/_temporary/0")
+    elif when == "after":
+        R.write_staged(spark, name, _as_is, partition)
+
+
+def _same_rows(spark, name, expected):
+    spark.sql(f"REFRESH TABLE {name}")
+    now = spark.table(name).select(expected.columns)
+    return now.exceptAll(expected).isEmpty() and expected.exceptAll(now).isEmpty()
+
+
+@pytest.fixture()
+def numbers(spark):
+    """A table of 100 rows in ten files, in two partitions of one day each."""
+    name = f"{work_database(spark)}.{fresh_table_name('numbers')}"
+    rows = spark.range(100).selectExpr("id", "cast(id % 7 as string) word", "date'2026-03-02' + cast(id % 2 as int) day")
+    rows.repartition(5).write.format("parquet").partitionBy("day").saveAsTable(name)
+    return name
+
+
+@pytest.mark.parametrize("when", ["before", "in", "after"])
+@pytest.mark.parametrize("partition", [None, {"day": "2026-03-02"}])
+def test_a_killed_compaction_is_finished_by_the_next(spark, numbers, when, partition):
+    expected = stored(spark.table(numbers), "expected")
+    _stopped(spark, numbers, when, partition)
+    L._compact(spark, numbers, 1, partition)
+    assert _same_rows(spark, numbers, expected)
+    assert not spark.catalog.tableExists(R.stage_name(numbers, partition))
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_rows_added_after_a_killed_compaction_stay(spark, numbers, when):
+    _stopped(spark, numbers, when)
+    spark.sql(f"INSERT INTO {numbers} VALUES (500, 'new', date'2026-03-02')")
+    expected = stored(spark.table(numbers), "expected")
+    L.compact_table(spark, numbers, 1)
+    assert expected.count() == 101 and _same_rows(spark, numbers, expected)
+
+
+@pytest.mark.parametrize("when", ["before", "in", "after"])
+@pytest.mark.parametrize("change", ["update", "delete", "add"])
+def test_no_row_returns_or_is_lost_if_the_table_changed(spark, numbers, when, change):
+    """Where nobody can tell what happened, compaction stops with an error and keeps both."""
+    _stopped(spark, numbers, when)
+    spark.sql(f"REFRESH TABLE {numbers}")
+    if change == "add":
+        spark.sql(f"INSERT INTO {numbers} VALUES (500, 'new', date'2026-03-02')")
+    else:
+        changed = stored(spark.table(numbers).selectExpr("id + 1000 id", "word", "day").where("true" if change == "update" else "false"), "changed")
+        spark.sql(f"TRUNCATE TABLE {numbers}")
+        changed.write.insertInto(numbers)
+    expected = stored(spark.table(numbers), "expected")
+    try:
+        L.compact_table(spark, numbers, 1)
+    except RuntimeError as error:
+        assert "was changed after" in str(error)
+        assert spark.table(R.stage_name(numbers)).count() == 100
     else:
-        spark.table(name).limit(3).write.format("parquet").saveAsTable(L.stage_name(name))
-    return name, ratings
-
-
-def test_compaction_restores_rows_of_a_stopped_overwrite(spark, tables):
-    name, ratings = _stopped_compaction(spark, tables)
-    spark.sql(f"TRUNCATE TABLE {name}")
-    ratings.limit(40).write.insertInto(name)
-    _, after = L.compact_table(spark, name, 2)
-    assert after == 2 and spark.table(name).count() == ratings.count()
-    assert ratings.exceptAll(spark.table(name)).isEmpty()
-    assert not spark.catalog.tableExists(L.stage_name(name))
-
-
-@pytest.mark.parametrize("ready", [True, False])
-def test_compaction_keeps_rows_added_after_a_stopped_run(spark, tables, ready):
-    name, ratings = _stopped_compaction(spark, tables, ready)
-    ratings.limit(50).selectExpr("user_id + 10000000", "movie_id", "rating").write.insertInto(name)
-    L.compact_table(spark, name, 2)
-    assert spark.table(name).count() == ratings.count() + 50
-    assert not spark.catalog.tableExists(L.stage_name(name))
+        assert (when, change) in {("before", "add"), ("after", "add")}
+    assert _same_rows(spark, numbers, expected)
+
+
+@pytest.mark.parametrize("old_files_gone", [False, True])
+def test_a_failed_overwrite_can_be_repeated(spark, numbers, monkeypatch, old_files_gone):
+    expected = stored(spark.table(numbers), "expected")
+
+    def fail(*_):
+        if old_files_gone:
+            spark.sql(f"TRUNCATE TABLE {numbers}")
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "write_staged", fail)
+        with pytest.raises(OSError, match="disk full"):
+            L.compact_table(spark, numbers, 1)
+    assert spark.catalog.tableExists(R.stage_name(numbers)) == old_files_gone
+    L.compact_table(spark, numbers, 1)
+    assert _same_rows(spark, numbers, expected)
+
+
+def test_partitions_have_stages_of_their_own(spark):
+    name = f"{work_database(spark)}.named"
+    spark.sql(f"CREATE TABLE {name} (id INT, k STRING) USING parquet PARTITIONED BY (k)")
+    spark.sql(f"INSERT INTO {name} VALUES (1, 'a-b'), (2, 'a_b'), (3, NULL), (4, 'it\\'s')")
+    expected = stored(spark.table(name), "expected")
+    _stopped(spark, name, "before", {"k": "a-b"})
+    for value in ("a_b", None, "it's", "a-b"):
+        assert L.compact_partition(spark, name, {"k": value}, 1) == (1, 1)
+        assert _same_rows(spark, name, expected)
 
 
 def test_random_spread_is_even_with_one_hot_key(spark):
