@@ -2,6 +2,7 @@
 
 from batchlens.functions.checked import checked_add, checked_sum
 from batchlens.functions.strings import (
+    integer_at_least,
     java_split,
     signed_long,
     tab_fields,
@@ -11,6 +12,7 @@ from batchlens.functions.strings import (
 __all__ = [
     "checked_add",
     "checked_sum",
+    "integer_at_least",
     "java_split",
     "signed_long",
     "tab_fields",

@@ -53,3 +53,14 @@ def text_lines(text: Column) -> Column:
 def signed_long(text: Column) -> Column:
     """The value of ``text`` as a bigint when it is a signed decimal that fits 64 bits, else null."""
     return F.when(text.rlike(SIGNED_DIGITS), text.try_cast("bigint"))
+
+
+def integer_at_least(text: Column, bound: int) -> Column:
+    """Whether ``text`` is a signed decimal integer, of any length, that is at least ``bound``; false if it is null or none."""
+    digits = F.ltrim(F.regexp_replace(text, r"^[+-]", ""), F.lit("0"))
+    # without leading zeros, numbers compare by length and then as text
+    value, wanted = F.struct(F.length(digits), digits), F.struct(F.lit(len(str(abs(bound)))), F.lit(str(abs(bound))))
+    larger, smaller = value >= wanted, value <= wanted
+    negative = text.startswith("-") & (digits != "")
+    enough = F.when(negative, smaller if bound < 0 else F.lit(False)).otherwise(larger if bound > 0 else F.lit(True))
+    return F.coalesce(text.rlike(SIGNED_DIGITS) & enough, F.lit(False))

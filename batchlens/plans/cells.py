@@ -1,30 +1,26 @@
-"""The wide-column store as a stored table, and its queries.
-
-The store is a Parquet table ``(rowkey, qualifier, value, family)``
-partitioned by ``family``, with the declared families kept in the table
-property ``cells.families``. Files are range-clustered and sorted by row key
-inside each family, so a key-range scan prunes files and row groups by their
-statistics. Changing cells rewrites only the families that change: the new
-content is staged in a table first and each family partition is then
-overwritten from the stage with a static ``PARTITION`` clause, which never
-touches sibling partitions.
+"""Queries over the tables ``cells`` and ``cell_changes``, some of them through a store.
+
+The store is that of :mod:`batchlens.sources.cell_store`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions import signed_long
+from batchlens.functions import integer_at_least
 from batchlens.operators import cells as C
-from batchlens.session import fresh_path, fresh_table_name, stored
-from batchlens.sources import create_table, drop_table
-
-FAMILIES_PROPERTY = "cells.families"
-STORED_SCHEMA = "rowkey string, qualifier string, value string, family string"
+from batchlens.session import fresh_path, fresh_table_name
+from batchlens.sources.cell_store import (
+    apply_cell_changes,
+    create_cells_table,
+    declared_families,
+    delete_family_stored,
+    delete_rows_stored,
+    drop_cells_table,
+    put_stored,
+    store_cells,
+)
 
 _PIVOT = """
 SELECT rowkey,
@@ -41,7 +37,8 @@ CELLS_SCAN_SQL = _PIVOT.format(where="") + " ORDER BY rowkey"
 CELLS_SCAN_RANGE_SQL = _PIVOT.format(where="WHERE rowkey >= '2' AND rowkey < '4'") + " ORDER BY rowkey"
 CELLS_SCAN_FILTER_SQL = f"""
 SELECT * FROM ({CELLS_SCAN_RANGE_SQL}) t
-WHERE CASE WHEN regexp_full_match(programming, '[+-]?[0-9]+') THEN TRY_CAST(programming AS BIGINT) END >= 60
+WHERE regexp_full_match(programming, '[+]?[0-9]+')
+  AND (length(ltrim(programming, '+0')) > 2 OR (length(ltrim(programming, '+0')) = 2 AND ltrim(programming, '+0') >= '60'))
 ORDER BY rowkey
 """
 CELLS_GET_COLUMNS_SQL = _PIVOT.format(where="WHERE rowkey IN (SELECT rowkey FROM cell_changes)")
@@ -104,9 +101,6 @@ def changes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/cell_changes.parquet")
 
 
-# Stored-table operations.
-
-
 def work_database(spark: SparkSession) -> str:
     """A new database whose managed tables live below the shared folder."""
     name = fresh_table_name("batchlens")
@@ -114,152 +108,6 @@ def work_database(spark: SparkSession) -> str:
     return name
 
 
-def create_cells_table(spark: SparkSession, name: str, families: Iterable[str] = C.DEFAULT_FAMILIES) -> bool:
-    """Create the store partitioned by family, with its families declared; no-op if it exists."""
-    return create_table(
-        spark, name, STORED_SCHEMA, partition_by=["family"],
-        properties={FAMILIES_PROPERTY: ",".join(families)},
-    )
-
-
-def declared_families(spark: SparkSession, name: str) -> list[str]:
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return [f for f in props.get(FAMILIES_PROPERTY, "").split(",") if f]
-
-
-def read_cells(spark: SparkSession, name: str) -> DataFrame:
-    """The stored cells as ``(rowkey, family, qualifier, value)``."""
-    return spark.table(name).select(*C.CELL_COLUMNS)
-
-
-def _clustered(cells: DataFrame) -> DataFrame:
-    return (
-        cells.select("rowkey", "qualifier", "value", "family")
-        .repartitionByRange("family", "rowkey")
-        .sortWithinPartitions("family", "rowkey")
-    )
-
-
-def store_cells(spark: SparkSession, name: str, cells: DataFrame) -> None:
-    """Append cells to the store; every family must be declared."""
-    declared = declared_families(spark, name)
-    checked = C.require_valid_puts(cells.withColumn("seq", F.lit(0)), declared).drop("seq")
-    _clustered(checked).write.insertInto(name)
-
-
-#: Names the families that a complete stage replaces; set before the first of them is overwritten.
-REWRITE_PROPERTY = "cells.rewrite"
-
-
-def rewrite_stage(name: str) -> str:
-    """The staging table of a family rewrite: fixed per store, so a rerun finds it."""
-    return f"{name}__rewrite_stage"
-
-
-def finish_pending_rewrite(spark: SparkSession, name: str) -> bool:
-    """Repair the store after a rewrite that stopped; returns whether there was one.
-
-    Staged cells that the store no longer has are put back. Cells that it has stay,
-    so later changes are kept. A stage without its property was never used and is
-    dropped. The stopped change itself may be half applied: apply it again.
-    """
-    stage = rewrite_stage(name)
-    if not spark.catalog.tableExists(stage):
-        return False
-    if REWRITE_PROPERTY in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect()}:
-        staged = spark.table(stage).filter(F.col("family").isin(declared_families(spark, name)))
-        lost = stored(staged.join(read_cells(spark, name), ["rowkey", "family", "qualifier"], "left_anti"), "lost_cells")
-        if not lost.isEmpty():
-            _clustered(lost).write.insertInto(name)
-            spark.sql(f"REFRESH TABLE {name}")
-    spark.sql(f"DROP TABLE {stage}")
-    return True
-
-
-def rewrite_families(spark: SparkSession, name: str, new_cells: DataFrame, families: Sequence[str]) -> None:
-    """Replace the content of ``families`` with ``new_cells``' rows of those families, in row key order.
-
-    The rows are staged in a table that records the families it replaces;
-    only then is each family partition overwritten from the stage. The stage
-    is dropped after the last overwrite checks out, so a run that fails part
-    way leaves it for :func:`finish_pending_rewrite`.
-    """
-    if not families:
-        return
-    stage = rewrite_stage(name)
-    if spark.catalog.tableExists(stage):
-        raise RuntimeError(f"{stage} holds an unfinished rewrite; call finish_pending_rewrite first")
-    wanted = new_cells.filter(F.col("family").isin(list(families)))
-    wanted.select("rowkey", "qualifier", "value", "family").write.format("parquet").partitionBy("family").saveAsTable(stage)
-    spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{REWRITE_PROPERTY}' = '{','.join(families)}')")
-    for family in families:
-        view = fresh_table_name("family_view")
-        cells = spark.table(stage).filter(F.col("family") == family).drop("family")
-        cells.repartitionByRange("rowkey").sortWithinPartitions("rowkey").createOrReplaceTempView(view)
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (family = '{family}') SELECT rowkey, qualifier, value FROM {view}")
-        spark.catalog.dropTempView(view)
-    staged, written = spark.table(stage).count(), spark.table(name).filter(F.col("family").isin(list(families))).count()
-    if written != staged:
-        raise RuntimeError(f"rewrote {written} cells of {name}, staged {staged}; stage kept as {stage}")
-    spark.sql(f"DROP TABLE {stage}")
-
-
-def families_of(cells: DataFrame) -> list[str]:
-    """The distinct families present in ``cells`` (a handful of values)."""
-    return [r.family for r in cells.select("family").distinct().collect()]
-
-
-def apply_cell_changes(spark: SparkSession, name: str, changes: DataFrame, quarantine: str) -> DataFrame:
-    """Apply a change batch to the stored table; invalid changes go to ``quarantine``.
-
-    Only families touched by a valid change are rewritten (all of them when a
-    row is deleted). Applying the same batch again leaves the table unchanged.
-    """
-    finish_pending_rewrite(spark, name)
-    families = declared_families(spark, name)
-    current = read_cells(spark, name)
-    # used by the quarantine, the summary and the resolution: deduplicate once
-    classified = C.classify_changes(changes, families).persist(StorageLevel.MEMORY_AND_DISK)
-    classified.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
-    valid = classified.filter(F.col("reason").isNull()).drop("reason")
-    # one row: whether any row is deleted, and the (few, declared) families named
-    summary = valid.agg(
-        F.max((F.col("op") == "delete_row").cast("int")).alias("row_deletes"),
-        F.collect_set("family").alias("families"),
-    ).first()
-    touched = families if summary.row_deletes else [f for f in families if f in (summary.families or [])]
-    rewrite_families(spark, name, C.resolve_touched(current, C.latest_events(valid)), touched)
-    classified.unpersist()
-    return read_cells(spark, name)
-
-
-def delete_rows_stored(spark: SparkSession, name: str, keys: DataFrame) -> DataFrame:
-    """Delete whole rows, rewriting only the families that lose cells."""
-    finish_pending_rewrite(spark, name)
-    current = read_cells(spark, name)
-    losing = families_of(current.join(keys.select("rowkey").distinct(), "rowkey", "left_semi"))
-    rewrite_families(spark, name, C.cells_delete_rows(current, keys), losing)
-    return read_cells(spark, name)
-
-
-def delete_family_stored(spark: SparkSession, name: str, family: str) -> DataFrame:
-    """Undeclare a family and drop its partition; other partitions stay as they are."""
-    finish_pending_rewrite(spark, name)
-    families = [f for f in declared_families(spark, name) if f != family]
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (family = '{family}')")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{','.join(families)}')")
-    return read_cells(spark, name)
-
-
-def put_stored(spark: SparkSession, name: str, rowkey: str, family: str, qualifier: str, value: str) -> DataFrame:
-    """Insert or replace one cell of the stored table."""
-    finish_pending_rewrite(spark, name)
-    families = declared_families(spark, name)
-    new_cells = C.cells_put(read_cells(spark, name).filter(F.col("family") == family), rowkey, family, qualifier, value, families)
-    rewrite_families(spark, name, new_cells, [family])
-    return read_cells(spark, name)
-
-
 def _stored(spark: SparkSession, tables_dir: str) -> str:
     name = f"{work_database(spark)}.cells"
     create_cells_table(spark, name)
@@ -305,7 +153,7 @@ def cells_scan_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cells_scan_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with '2' <= rowkey < '4' whose programming score is at least 60."""
-    return C.cells_scan_range(cells_table(spark, tables_dir), "2", "4", predicate=signed_long(F.col("programming")) >= 60)
+    return C.cells_scan_range(cells_table(spark, tables_dir), "2", "4", predicate=integer_at_least(F.col("programming"), 60))
 
 
 def cells_delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,6 +195,6 @@ def cells_drop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = _stored(spark, tables_dir)
     calls = []
     for call in (1, 2):
-        existed = drop_table(spark, name)
+        existed = drop_cells_table(spark, name)
         calls.append((call, existed, spark.catalog.tableExists(name)))
     return spark.createDataFrame(calls, "call int, existed_before boolean, exists_after boolean")

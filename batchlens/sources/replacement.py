@@ -125,6 +125,11 @@ def settle(spark: SparkSession, table: str, layout: Callable[[DataFrame], DataFr
     _drop(spark, stage)
 
 
+def forget(spark: SparkSession, table: str, partition: Partition | None = None) -> None:
+    """Drop what a stopped replacement left of a table or partition that is no longer wanted."""
+    _drop(spark, stage_name(table, partition))
+
+
 def _old_files_left(spark: SparkSession, table: str, partition: Partition | None) -> bool:
     """Whether every file that was to be replaced is still there."""
     now = data_files(partition_rows(spark, table, partition))

@@ -1,144 +1,50 @@
-"""Apply a stream of cell changes to the wide-column store.
+"""Apply a stream of cell changes to the stored cells.
 
-The store is kept as Parquet partitioned by a hash bucket of the row key.
-Each micro-batch (1) quarantines its invalid changes, (2) appends the newest
-event per target it carries to an event log, and (3) recomputes only the
-buckets it touched, from the initial cells and the whole event log of those
-buckets, overwriting just those bucket partitions. Because a cell's fate is
-decided by the largest ``seq`` over the whole log, a late change never wins
-over a newer one, and replaying a micro-batch after a restart rewrites the
-same buckets with the same content.
+Each micro-batch adds its changes to the store (:mod:`batchlens.sources.cell_store`),
+so it writes in proportion to its own size. For every cell the change with the
+largest ``seq`` decides, however late it arrives, so a micro-batch that runs
+again after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators import cells as C
-from batchlens.streaming.sinks import SNAPSHOT_COL, SNAPSHOTS, latest_snapshot, path_exists, read_batches, simple_schema, write_batch
+from batchlens.sources.cell_store import MEASURED_BATCHES, declared_families, fold_if_large, write_changes
+from batchlens.streaming.sinks import read_batches, simple_schema, write_batch
 
-EVENT_SCHEMA = simple_schema(
-    "rowkey string, family string, qualifier string, seq bigint, op string, value string, bucket int"
-)
 REJECT_SCHEMA = simple_schema(
     "seq bigint, op string, rowkey string, family string, qualifier string, value string, reason string"
 )
 
 
-def bucket_of(rowkey: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(rowkey), F.lit(buckets)).cast("int")
-
-
-def init_store(spark: SparkSession, cells: DataFrame, work: str, buckets: int) -> None:
-    """Write the initial cells, bucketed, as the base and as the first store; skipped when present."""
-    for name in ("base", "store"):
-        if not path_exists(spark, f"{work}/{name}"):
-            (
-                cells.select(*C.CELL_COLUMNS)
-                .withColumn("bucket", bucket_of(F.col("rowkey"), buckets))
-                .repartition("bucket")
-                .sortWithinPartitions("rowkey")
-                .write.mode("overwrite")
-                .partitionBy("bucket")
-                .parquet(f"{work}/{name}")
-            )
-
-
-def read_store(spark: SparkSession, work: str) -> DataFrame:
-    """The current store as ``(rowkey, family, qualifier, value)``."""
-    return spark.read.parquet(f"{work}/store").filter(F.col("rowkey").isNotNull()).select(*C.CELL_COLUMNS)
-
-
-def read_rejected(spark: SparkSession, work: str) -> DataFrame:
+def read_rejected(spark: SparkSession, quarantine: str) -> DataFrame:
     """Quarantined changes, one row per seq."""
-    return read_batches(spark, f"{work}/quarantine", REJECT_SCHEMA).drop("batch_id").dropDuplicates(["seq"])
-
-
-def merge_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, work: str, families: list[str], buckets: int,
-    snapshot_every: int = 50,
-) -> None:
-    """Merge one micro-batch of changes into the store; snapshot the event log every few batches."""
-    classified = C.classify_changes(batch, families).persist()
-    write_batch(classified.filter(F.col("reason").isNotNull()), batch_id, f"{work}/quarantine")
-    valid = classified.filter(F.col("reason").isNull()).drop("reason")
-    events = C.latest_events(valid).withColumn("bucket", bucket_of(F.col("rowkey"), buckets))
-    write_batch(events.select(*EVENT_SCHEMA.fieldNames()), batch_id, f"{work}/events")
-    classified.unpersist()
-    # at most ``buckets`` distinct values
-    touched = [r.bucket for r in read_batches(spark, f"{work}/events", EVENT_SCHEMA)
-               .filter(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
-    if touched:
-        in_touched = F.col("bucket").isin(touched)
-        latest = newest_events(spark, work, batch_id).filter(in_touched).drop("bucket")
-        _rebuild_buckets(spark, work, latest, touched, buckets)
-    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-        newest_events(spark, work, batch_id).write.mode("overwrite").parquet(
-            f"{work}/events/{SNAPSHOTS}/{SNAPSHOT_COL}={batch_id}"
-        )
-
-
-def newest_events(spark: SparkSession, work: str, upto: int) -> DataFrame:
-    """The newest event per target over micro-batches up to ``upto``.
-
-    Starts from the latest event snapshot and folds in the later batches;
-    taking the largest ``seq`` is associative, so the order does not matter.
-    """
-    events = f"{work}/events"
-    log = read_batches(spark, events, EVENT_SCHEMA).filter(F.col("batch_id") <= upto)
-    snap = latest_snapshot(spark, events, upto)
-    if snap is not None:
-        base = spark.read.schema(EVENT_SCHEMA).parquet(f"{events}/{SNAPSHOTS}/{SNAPSHOT_COL}={snap}")
-        log = log.filter(F.col("batch_id") > snap).drop("batch_id").unionByName(base)
-    return log.groupBy(*C.CELL_KEY, "bucket").agg(F.max_by(F.struct("seq", "op", "value"), "seq").alias("ev")).select(
-        *C.CELL_KEY, "ev.*", "bucket"
-    )
-
-
-def _rebuild_buckets(spark: SparkSession, work: str, latest: DataFrame, touched: list, buckets: int) -> None:
-    """Recompute the touched buckets of the store from the initial cells and the newest events."""
-    in_touched = F.col("bucket").isin(touched)
-    base = spark.read.parquet(f"{work}/base").filter(in_touched).select(*C.CELL_COLUMNS)
-    resolved = C.resolve_cells(base, latest).withColumn("bucket", bucket_of(F.col("rowkey"), buckets))
-    # one null-key marker row per touched bucket, so a bucket that lost all
-    # its cells is still replaced by the dynamic overwrite; readers skip it
-    markers = spark.createDataFrame([(None, None, None, None, b) for b in touched], resolved.schema)
-    (
-        resolved.unionByName(markers)
-        .repartition("bucket")
-        .sortWithinPartitions("rowkey")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{work}/store")
-    )
+    return read_batches(spark, quarantine, REJECT_SCHEMA).drop("batch_id").dropDuplicates(["seq"])
 
 
 def apply_stream(
-    changes: DataFrame,
-    cells: DataFrame,
-    work: str,
-    checkpoint: str,
-    families: Iterable[str] = C.DEFAULT_FAMILIES,
-    buckets: int = 64,
-    available_now: bool = True,
-    snapshot_every: int = 50,
+    changes: DataFrame, name: str, quarantine: str, checkpoint: str, available_now: bool = True, measure_every: int = MEASURED_BATCHES
 ) -> StreamingQuery:
-    """Start merging the change stream into the store kept under ``work``."""
-    spark = changes.sparkSession
-    declared = list(families)
-    init_store(spark, cells, work, buckets)
+    """Start merging the change stream into the store ``name``; invalid changes go to ``quarantine``.
+
+    Every ``measure_every`` micro-batches the changes are folded into the store's own
+    files if they have grown large.
+    """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, work, declared, buckets, snapshot_every)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        classified = C.classify_changes(batch, declared_families(spark, name)).persist()
+        write_batch(classified.where(F.col("reason").isNotNull()), batch_id, quarantine)
+        write_changes(spark, name, classified.where(F.col("reason").isNull()), own_order=True)
+        classified.unpersist()
+        if (batch_id + 1) % measure_every == 0:
+            fold_if_large(spark, name)
 
-    writer = (
-        changes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).queryName("cells_stream_apply")
-    )
+    writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).queryName("cells_stream_apply")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

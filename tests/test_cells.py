@@ -2,6 +2,9 @@ import pytest
 
 from batchlens.operators import cells as C
 from batchlens.plans import cells as P
+from batchlens.sources import cell_store as S
+from batchlens.sources import drop_table
+from batchlens.sources import replacement as R
 from tests.conftest import rows, write_tables
 
 CELLS = "rowkey string, family string, qualifier string, value string"
@@ -79,14 +82,19 @@ def test_apply_changes_last_write_wins(spark, tables):
     assert rejected == {12: "family", 13: "missing", 14: "op", 15: "missing"}
 
 
-def test_apply_twice_is_stable(spark, tables):
+def _store(spark, tables):
     name = f"{P.work_database(spark)}.cells"
-    P.create_cells_table(spark, name)
-    P.store_cells(spark, name, P.cells_table(spark, tables))
-    changes = P.changes_table(spark, tables)
-    first = rows(P.apply_cell_changes(spark, name, changes, f"{spark.conf.get('spark.checkpoint.dir')}/rej1"))
-    second = rows(P.apply_cell_changes(spark, name, changes, f"{spark.conf.get('spark.checkpoint.dir')}/rej2"))
-    assert first == second
+    S.create_cells_table(spark, name)
+    S.store_cells(spark, name, P.cells_table(spark, tables))
+    return name
+
+
+def test_apply_twice_is_stable(spark, tables, tmp_dir):
+    name, changes = _store(spark, tables), P.changes_table(spark, tables)
+    first = rows(S.apply_cell_changes(spark, name, changes, f"{tmp_dir}/rejects"))
+    assert rows(S.apply_cell_changes(spark, name, changes, f"{tmp_dir}/rejects")) == first
+    S.fold_changes(spark, name)
+    assert rows(S.read_cells(spark, name)) == rows(spark.table(name).select(C.CELL_COLUMNS)) == first
 
 
 def test_stored_deletes_and_put(spark, tables):
@@ -112,50 +120,90 @@ def test_put_rejects_bad_input(spark):
     assert twice.count() == len(_cells()) + 1
 
 
-def test_unfinished_rewrite_is_completed_first(spark, tables):
-    from pyspark.sql import functions as F
-
-    name = f"{P.work_database(spark)}.cells"
-    P.create_cells_table(spark, name)
-    P.store_cells(spark, name, P.cells_table(spark, tables))
-    original = rows(P.read_cells(spark, name))
-    # a run that staged the score family and died after emptying it
-    P._clustered(P.read_cells(spark, name).filter(F.col("family") == "score")).write.format("parquet").partitionBy(
-        "family").saveAsTable(P.rewrite_stage(name))
-    spark.sql(f"ALTER TABLE {P.rewrite_stage(name)} SET TBLPROPERTIES ('{P.REWRITE_PROPERTY}' = 'score')")
-    spark.sql(f"TRUNCATE TABLE {name} PARTITION (family = 'score')")
-    assert P.read_cells(spark, name).filter(F.col("family") == "score").count() == 0
-    assert P.finish_pending_rewrite(spark, name)
-    assert rows(P.read_cells(spark, name)) == original
-    assert not P.finish_pending_rewrite(spark, name)
-
-
-def _store_with_stage(spark, tables, ready):
-    """A store whose score family was staged by a run that then stopped."""
-    name = f"{P.work_database(spark)}.cells"
-    P.create_cells_table(spark, name)
-    P.store_cells(spark, name, P.cells_table(spark, tables))
-    scores = P.read_cells(spark, name).filter("family = 'score'")
-    scores.write.format("parquet").partitionBy("family").saveAsTable(P.rewrite_stage(name))
-    if ready:
-        spark.sql(f"ALTER TABLE {P.rewrite_stage(name)} SET TBLPROPERTIES ('{P.REWRITE_PROPERTY}' = 'score')")
-    return name
-
+def test_a_small_change_leaves_all_other_files(spark, tables):
+    name = _store(spark, tables)
+    files = set(spark.table(name).inputFiles())
+    after = {tuple(r)[:3]: r.value for r in S.put_stored(spark, name, "5", "score", "programming", "1").collect()}
+    assert after["5", "score", "programming"] == "1" and len(after) == 37
+    left = S.delete_rows_stored(spark, name, spark.createDataFrame([("5",), ("none",), (None,)], "rowkey string"))
+    assert len(rows(left)) == 32 and not left.where("rowkey = '5'").count()
+    assert S.put_stored(spark, name, "5", "name", "name", "back").where("rowkey = '5'").count() == 1
+    assert set(spark.table(name).inputFiles()) == files
+    changes = spark.table(R.table_properties(spark, name)[S.CHANGES])
+    assert changes.count() == 4
 
-@pytest.mark.parametrize("ready", [True, False])
-def test_cells_put_after_a_stopped_rewrite_stay(spark, tables, ready):
-    name = _store_with_stage(spark, tables, ready)
-    P.store_cells(spark, name, spark.createDataFrame([("77", "score", "design", "5")], CELLS))
-    before = P.read_cells(spark, name).count()
-    after = {tuple(r)[:3]: r.value for r in P.put_stored(spark, name, "5", "score", "programming", "1").collect()}
-    assert len(after) == before and after[("77", "score", "design")] == "5" and after[("5", "score", "programming")] == "1"
 
-
-def test_rewritten_families_are_in_row_key_order(spark, tables):
+def test_folding_rewrites_touched_families_in_row_key_order(spark):
     name = f"{P.work_database(spark)}.cells"
-    P.create_cells_table(spark, name)
-    many = spark.range(3000).selectExpr("cast(id * 7919 % 3000 as string) rowkey", "'info' family", "'note' qualifier", "'x' value").repartition(9)
-    P.rewrite_families(spark, name, many, ["info"])
-    for file in spark.table(name).inputFiles():
+    S.create_cells_table(spark, name)
+    S.store_cells(spark, name, spark.createDataFrame([("1", "name", "name", "x")], CELLS))
+    names = spark.table(name).inputFiles()
+    many = spark.range(3000).selectExpr("cast(id * 7919 % 3000 as string) rowkey", "'info' family", "'note' qualifier", "'x' value", "id seq", "'put' op")
+    S.write_changes(spark, name, many)
+    before = rows(S.read_cells(spark, name))
+    assert S.fold_if_large(spark, name) and not S.fold_if_large(spark, name)
+    assert rows(spark.table(name).select(C.CELL_COLUMNS)) == before and len(before) == 3001
+    files = spark.table(name).inputFiles()
+    assert set(names) < set(files)
+    for file in files:
         keys = [r.rowkey for r in spark.read.parquet(file).select("rowkey").collect()]
         assert keys == sorted(keys)
+    assert spark.table(R.table_properties(spark, name)[S.CHANGES]).isEmpty()
+
+
+@pytest.mark.parametrize("when", ["in", "after"])
+@pytest.mark.parametrize("whole", [True, False])
+def test_a_stopped_fold_loses_no_cell(spark, tables, monkeypatch, when, whole):
+    name = _store(spark, tables)
+    S.write_changes(spark, name, spark.createDataFrame([(1, "put", "5", f, "q", "new") for f in (["name", "info", "score"] if whole else ["score"])], CHANGES))
+    before, write = rows(S.read_cells(spark, name)), R.write_staged
+
+    def stop(spark, table, layout, partition):
+        if when == "after":
+            write(spark, table, layout, partition)
+        else:
+            spark.sql(f"TRUNCATE TABLE {table}" + ("" if whole else " PARTITION (family = 'score')"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "write_staged", stop)
+        with pytest.raises(KeyboardInterrupt):
+            S.fold_changes(spark, name)
+    assert rows(S.read_cells(spark, name)) == before
+    after = rows(S.put_stored(spark, name, "77", "score", "design", "5"))
+    assert sorted([*before, ("77", "score", "design", "5")], key=repr) == after
+    S.fold_changes(spark, name)
+    assert rows(S.read_cells(spark, name)) == rows(spark.table(name).select(C.CELL_COLUMNS)) == after
+
+
+def test_a_batch_counts_only_when_it_is_complete(spark, tables, monkeypatch):
+    name = _store(spark, tables)
+    before = rows(S.read_cells(spark, name))
+    with monkeypatch.context() as patch:
+        patch.setattr(S, "_set", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            S.put_stored(spark, name, "5", "info", "class", "lost")
+    assert rows(S.read_cells(spark, name)) == before
+    assert ("5", "info", "class", "kept") in rows(S.put_stored(spark, name, "5", "info", "class", "kept"))
+
+
+@pytest.mark.parametrize("drop", [S.drop_cells_table, drop_table])
+def test_no_cell_of_a_dropped_store_returns(spark, tables, monkeypatch, drop):
+    name = _store(spark, tables)
+    S.put_stored(spark, name, "5", "info", "class", "old")
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "write_staged", lambda *_: spark.sql(f"TRUNCATE TABLE {name}") and 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            S.fold_changes(spark, name)
+    assert drop(spark, name)
+    S.create_cells_table(spark, name)
+    assert rows(S.put_stored(spark, name, "1", "info", "class", "new")) == [("1", "info", "class", "new")]
+
+
+def test_deleted_family_stays_away(spark, tables):
+    name = _store(spark, tables)
+    S.put_stored(spark, name, "5", "score", "programming", "1")
+    assert S.delete_family_stored(spark, name, "score").where("family = 'score'").isEmpty()
+    assert S.put_stored(spark, name, "5", "info", "class", "1").where("family = 'score'").isEmpty()
+    with pytest.raises(Exception, match="invalid put"):
+        S.put_stored(spark, name, "5", "score", "programming", "1").collect()

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from batchlens.functions import java_split, signed_long, tab_fields, text_lines
+from batchlens.functions import integer_at_least, java_split, signed_long, tab_fields, text_lines
 
 
 def _apply(spark, expr, values):
@@ -31,3 +31,11 @@ def test_text_lines_at_every_terminator(spark):
 )
 def test_signed_long(spark, text, value):
     assert _apply(spark, signed_long, [text]) == [value]
+
+
+def test_integers_of_any_length_compare_by_value(spark):
+    texts = ["60", "+060", "59", "9", "100", "-60", "-61", "9" * 40, "-" + "9" * 40, "0", "-0", "", "6 0", "60\n", "6.1", None, "+"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    for bound in (60, 0, -60, 1, 10**25):
+        got = {r.t for r in frame.where(integer_at_least(F.col("t"), bound)).collect()}
+        assert got == {t for t in texts if t and t.isprintable() and t.lstrip("+-").isdigit() and int(t) >= bound}

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from batchlens.operators import cells as C
+from batchlens.plans.cells import work_database
+from batchlens.sources import cell_store as S
 from batchlens.streaming import cells as SC
 from batchlens.streaming import jobs as J
 from batchlens.streaming.sinks import parquet_stream, read_latest
@@ -86,14 +88,17 @@ def test_visit_sketches_never_grow_on_repeats(spark, tmp_dir):
     assert got == {(1, "m"): 2, (None, None): 0}
 
 
-@pytest.mark.parametrize("snapshot_every", [0, 1])
-def test_cell_changes_out_of_order(spark, tmp_dir, snapshot_every):
-    src, work, ck = (os.path.join(tmp_dir, n) for n in ("src", "work", "ck"))
+@pytest.mark.parametrize("measure_every", [1, 50])
+def test_cell_changes_out_of_order(spark, tmp_dir, measure_every):
+    src, rejects, ck = (os.path.join(tmp_dir, n) for n in ("src", "rejects", "ck"))
+    name = f"{work_database(spark)}.cells"
     schema = "seq bigint, op string, rowkey string, family string, qualifier string, value string"
     cells = spark.createDataFrame(
         [("1", "info", "class", "1"), ("1", "name", "name", "a"), ("2", "info", "class", "2")],
         "rowkey string, family string, qualifier string, value string",
     )
+    S.create_cells_table(spark, name)
+    S.store_cells(spark, name, cells)
     # newer changes arrive first; the older ones must not win afterwards
     batches = [
         [(20, "delete_row", "1", None, None, None), (21, "put", "2", "info", "class", "9")],
@@ -105,11 +110,11 @@ def test_cell_changes_out_of_order(spark, tmp_dir, snapshot_every):
         changes += rows
         _arrive(spark, src, rows, schema)
         stream = parquet_stream(spark, src, schema, files_per_batch=1)
-        _run([SC.apply_stream(stream, cells, work, ck, buckets=4, snapshot_every=snapshot_every)])
-    got = sorted(tuple(r) for r in SC.read_store(spark, work).collect())
+        _run([SC.apply_stream(stream, name, rejects, ck, measure_every=measure_every)])
+    got = sorted(tuple(r) for r in S.read_cells(spark, name).collect())
     batch, _ = C.apply_changes(cells, spark.createDataFrame(changes, schema))
     assert got == sorted(tuple(r) for r in batch.collect()) == [("2", "info", "class", "9")]
-    assert [r.seq for r in SC.read_rejected(spark, work).collect()] == [41]
+    assert [r.seq for r in SC.read_rejected(spark, rejects).collect()] == [41]
 
 
 def test_snapshots_bound_what_reads_aggregate(spark, tmp_dir):
