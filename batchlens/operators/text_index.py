@@ -55,6 +55,21 @@ def term_frequencies(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word", "doc").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def keywords(tf: DataFrame, documents: int, top: int = 10) -> DataFrame:
+    """``(doc, rank, word, tf, df, score)``: the words that best set each document apart.
+
+    ``score`` is ``tf * ln(documents / df)`` to 6 decimals, where ``df`` counts the
+    documents that hold the word; ties go to the word first in binary order. The
+    empty token is no word.
+    """
+    words = tf.where("word != ''")
+    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("tf") * F.ln(F.lit(documents) / F.col("df")), 6)
+    best = Window.partitionBy("doc").orderBy(F.desc("score"), "word")
+    ranked = words.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= top).select("doc", "rank", "word", "tf", "df", "score")
+
+
 def inverted_index(tf: DataFrame) -> DataFrame:
     """``(word, df, postings)``: postings sorted by doc in binary order."""
     return tf.groupBy("word").agg(

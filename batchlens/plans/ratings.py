@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import ratings as R
+from batchlens.operators.recommendations import recommend_films
+
+log = logging.getLogger(__name__)
 
 _MEN = "upper(trim(gender)) = 'M'"
 _WOMEN = "upper(trim(gender)) = 'F'"
@@ -101,3 +106,10 @@ def reviewer_favorites_average(spark: SparkSession, tables_dir: str) -> DataFram
     """Everyone's mean rating of the most active woman's ten favourite films."""
     ratings, viewers, movies = _tables(spark, tables_dir)
     return R.reviewer_favorites_average(ratings, viewers, movies)
+
+
+def film_recommendations(ratings: DataFrame) -> DataFrame:
+    """Ten unrated films for every viewer; the error on held-back ratings goes to the log."""
+    films, error = recommend_films(ratings)
+    log.info("root mean square error on held-back ratings: %s", "too few ratings" if error is None else f"{error:.3f}")
+    return films

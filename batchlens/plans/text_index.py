@@ -63,6 +63,12 @@ SELECT CAST(row_number() OVER (ORDER BY total DESC, word) AS INTEGER) AS rank, w
 FROM (SELECT word, sum(tf)::BIGINT AS total, count(*) AS df FROM ({TERM_FREQUENCIES_SQL}) GROUP BY word)
 ORDER BY total DESC, word LIMIT 20
 """
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH t AS (SELECT *, count(*) OVER (PARTITION BY word) AS df FROM ({TERM_FREQUENCIES_SQL}) WHERE word <> ''),
+s AS (SELECT *, round(tf * ln((SELECT count(*) FROM corpus_files) / df), 6) AS score FROM t),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY doc ORDER BY score DESC, word) AS INTEGER) AS rank FROM s)
+SELECT doc, rank, word, tf, df, score FROM r WHERE rank <= 10
+"""
 INDEX_BRACES_JOB_SQL = _pairs_line(
     _line_tokens(_ELIGIBLE_DOCS), "'\"' || word || '\" : {'", "'(' || doc || ',' || tf || ')'", ", ", "'}'"
 )
@@ -120,6 +126,11 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_term_frequencies(_term_frequencies(spark, tables_dir), name, fresh_path(spark, name))
 
 
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best set each file apart from the rest of the corpus."""
+    return X.keywords(_term_frequencies(spark, tables_dir), corpus(spark, tables_dir).count())
+
+
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, df, postings) with postings in binary order of doc."""
     return X.inverted_index(_term_frequencies(spark, tables_dir))

@@ -23,6 +23,7 @@ CASES = [
     (text_index.tokenize_whole, text_index.TOKENIZE_WHOLE_SQL),
     (text_index.term_frequencies, text_index.TERM_FREQUENCIES_SQL),
     (text_index.index_top_words, text_index.INDEX_TOP_WORDS_SQL),
+    (text_index.document_keywords, text_index.DOCUMENT_KEYWORDS_SQL),
     (ratings.rating_by_age, ratings.RATING_BY_AGE_SQL),
     (ratings.rating_by_film_and_age, ratings.RATING_BY_FILM_AND_AGE_SQL),
     (ratings.top_movies_by_gender, ratings.TOP_MOVIES_BY_GENDER_SQL),
