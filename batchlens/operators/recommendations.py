@@ -24,21 +24,22 @@ HELD_BACK = 10
 
 
 def numbered(ratings: DataFrame) -> DataFrame:
-    """``viewer``, ``film`` and ``rating`` for each pair with a rating, repeated ones averaged.
+    """``viewer``, ``film`` and ``rating`` for each pair with a rating, repeated ones averaged, and the ``mean`` of all.
 
     The factorisation takes small whole numbers, so ids are replaced by numbers in
     their order; ``user_id`` and ``movie_id`` stay.
     """
     once = ratings.where("rating is not null").groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    once = once.withColumn("mean", F.lit(once.agg(F.avg("rating")).first()[0]))
     viewers = number_in_order(once.select("user_id").distinct(), "user_id", "viewer")
     films = number_in_order(once.select("movie_id").distinct(), "movie_id", "film")
     return once.join(viewers, "user_id").join(films, "movie_id").withColumns({c: F.col(c).cast("int") for c in ("viewer", "film")})
 
 
-def learn_tastes(ratings: DataFrame, rank: int = 4, rounds: int = 12, regularization: float = 0.02) -> ALSModel:
-    """Factors of every viewer and film in ``ratings`` (``viewer``, ``film``, ``rating``)."""
-    als = ALS(rank=rank, maxIter=rounds, regParam=regularization, userCol="viewer", itemCol="film", ratingCol="rating", coldStartStrategy="drop", seed=7)
-    return als.fit(ratings)
+def learn_tastes(ratings: DataFrame, rank: int = 4, rounds: int = 12, regularization: float = 0.1) -> ALSModel:
+    """Factors of every viewer and film in ``ratings``, whose products are distances from the mean rating."""
+    als = ALS(rank=rank, maxIter=rounds, regParam=regularization, userCol="viewer", itemCol="film", ratingCol="above", coldStartStrategy="drop", seed=7)
+    return als.fit(ratings.withColumn("above", F.col("rating") - F.col("mean")))
 
 
 def held_back_error(ratings: DataFrame) -> float | None:
@@ -47,7 +48,7 @@ def held_back_error(ratings: DataFrame) -> float | None:
     known, unknown = ratings.where(~held), ratings.where(held)
     if known.isEmpty() or unknown.isEmpty():
         return None
-    judged = learn_tastes(known).transform(unknown)
+    judged = learn_tastes(known).transform(unknown).withColumn("prediction", F.col("prediction") + F.col("mean"))
     # viewers and films without any other rating cannot be judged
     return None if judged.isEmpty() else RegressionEvaluator(labelCol="rating").evaluate(judged)
 
@@ -70,7 +71,7 @@ def best_unrated(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
         for viewer, taste, seen in zip(viewers["viewer"], viewers["features"], viewers["seen"], strict=True):
             if not len(ids):
                 break
-            score = factors @ np.asarray(taste, float)
+            score = mean + factors @ np.asarray(taste, float)
             if seen is not None:
                 score[np.searchsorted(ids, seen)] = -np.inf
             order = np.argsort(-score, kind="stable")[:k]
@@ -78,6 +79,7 @@ def best_unrated(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
             out.append(pd.DataFrame({"viewer": viewer, "film": ids[order], "predicted": score[order]}))
         return pd.concat(out) if out else pd.DataFrame({"viewer": [], "film": [], "predicted": []})
 
+    mean = ratings.agg(F.first("mean")).first()[0]
     found = left.groupBy("part", "block").cogroup(right.groupBy("part", "block")).applyInPandas(best, "viewer int, film int, predicted double")
     order = Window.partitionBy("viewer").orderBy(F.desc("predicted"), "film")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
@@ -101,8 +103,6 @@ def test_overwrite_table_replaces_other_schema(spark, tables):
 
 
 def test_report_job_over_files(spark, tmp_dir):
-    import os
-
     folder = os.path.join(tmp_dir, "logs")
     os.makedirs(folder)
     # made-up log files: one with LF line ends, one with CRLF
@@ -137,3 +137,23 @@ def test_sums_do_not_depend_on_the_order_of_rows(spark):
         assert rows.agg(checked_sum(F.col("v"))).first()[0] == top
     with pytest.raises(Exception, match="overflows"):
         spark.createDataFrame([(top,), (1,)], "v long").agg(checked_sum(F.col("v"))).collect()
+
+
+def test_report_job_keeps_any_bytes_and_can_be_repeated(spark, tmp_dir):
+    logs, out, bad = (os.path.join(tmp_dir, name) for name in ("logs", "out", "bad"))
+    os.makedirs(logs)
+    good = "\t".join(["1", "p1", "mac", "ip", "", "", "1", "10", "20", "200"]).encode()
+    lines = ["caf\xe9\tshort".encode("latin-1"), good, b"\xff\x00\xfe\x80", "é".encode(), b"\xe9\xe9\rsecond\xe9", good]
+    with open(os.path.join(logs, "a.log"), "wb") as fh:
+        fh.write(b"\n".join(lines))
+    os.makedirs(bad)
+    with pytest.raises(FileExistsError):
+        P.traffic_report_job(spark, logs, out, bad)
+    assert not os.path.exists(out)
+    os.rmdir(bad)
+    assert [tuple(r)[:1] for r in P.traffic_report_job(spark, logs, out, bad).collect()] == [("p1",)]
+    found = {(r.byte_offset, bytes(r.raw)) for r in spark.read.parquet(bad).selectExpr("byte_offset", "cast(line as binary) raw").collect()}
+    data, expected = b"\n".join(lines), set()
+    for line in (lines[0], lines[2], lines[3], b"\xe9\xe9", b"second\xe9"):
+        expected.add((data.index(line), line))
+    assert found == expected
