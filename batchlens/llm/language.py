@@ -8,6 +8,7 @@ characters down to one. A text's language is the one with the largest sum.
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,14 +18,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.session import stored
+
 #: At most about so many labelled texts of each language are learned from.
 TRAINING_TEXTS = 5_000
-#: Known words kept of each language, the most frequent ones.
+#: Words of each language that are known as a whole, the most frequent ones. Others are known by their character runs.
 KNOWN_WORDS = 20_000
 LONGEST_RUN = 4
 UNDETERMINED = "und"
 
-_letters = re.compile(r"[^\W\d_]+").findall
+#: Signs such as "½" that count as parts of words but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_letters = re.compile(rf"[^\W\d_{_NUMERALS}]+").findall
 
 
 @dataclass
@@ -55,8 +60,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     """Learn from labelled texts; rows without a text or language are left out.
 
     A language with more than ``max_texts`` texts is learned from about that many,
-    picked by a hash of the row's id and text. Word counts are summed in Spark, and at most
-    ``KNOWN_WORDS`` of each language reach the driver.
+    picked by a hash of the row's id and text. Spark counts their words and the character
+    runs of all of these; at most ``KNOWN_WORDS`` words of each language reach the driver,
+    and the runs, of which there are far fewer than words.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(*labelled.columns).alias("pick")).where("lang is not null and text is not null")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
@@ -66,17 +72,24 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     picked = rows.where(F.pmod("pick", F.lit(1_000_000)) < shares[F.col("lang")])
     words = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = words.groupBy("lang", "word").count().withColumn("place", F.row_number().over(order)).where(F.col("place") <= KNOWN_WORDS)
+    counted = stored(words.groupBy("lang", "word").count(), "word_counts")
+    top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= KNOWN_WORDS)
+
+    def runs(size: int) -> Column:
+        marked = F.concat(F.lit("<"), "word", F.lit(">")) if size > 1 else F.col("word")
+        places = F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1)))
+        return F.transform(places, lambda k: F.struct(F.lit(size).alias("size"), F.substring(marked, k, size).alias("run")))
+
+    every = counted.select("lang", "count", F.explode(F.flatten(F.array(*[runs(size) for size in range(1, LONGEST_RUN + 1)]))).alias("of"))
+    run_counts = every.where(F.length("of.run") == F.col("of.size")).groupBy("lang", "of.size", "of.run").agg(F.sum("count").alias("count"))
 
     languages = sorted(sizes)
     by_word: dict = defaultdict(lambda: np.zeros(len(languages)))
     by_run: list[dict] = [defaultdict(lambda: np.zeros(len(languages))) for _ in range(LONGEST_RUN)]
-    for name, word, count, _ in top.collect():
-        place = languages.index(name)
-        by_word[word][place] += count
-        for size in range(1, LONGEST_RUN + 1):
-            for run in _runs(word, size):
-                by_run[size - 1][run][place] += count
+    for row in top.collect():
+        by_word[row["word"]][languages.index(row["lang"])] += row["count"]
+    for row in run_counts.collect():
+        by_run[row["size"] - 1][row["run"]][languages.index(row["lang"])] += row["count"]
     return LanguageModel(languages, *_log_frequencies([by_word], len(languages)), *_log_frequencies(by_run, len(languages)))
 
 

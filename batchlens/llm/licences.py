@@ -57,6 +57,8 @@ GNU = {
 CREATIVE_COMMONS = ("Attribution", "Attribution-ShareAlike", "Attribution-NonCommercial", "Attribution-NoDerivatives", "Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-NoDerivatives")
 #: How texts are put under a licence; what stands before these words does not matter.
 PHRASES = ("under the {}", "under {}", "under a {}", "under an {}", "terms of the {}", "SPDX-License-Identifier: {}")
+#: The same for names of one word, which may mean something else: "under MIT professors".
+PLAIN_PHRASES = (*(f"{put} under {the}{{}}" for put in ("licensed", "released", "distributed", "available", "published") for the in ("", "the ")), "SPDX-License-Identifier: {}")
 
 
 def _named() -> Iterator[tuple[str, str]]:
@@ -79,7 +81,8 @@ def _named() -> Iterator[tuple[str, str]]:
 @lru_cache(maxsize=1)
 def known_notices() -> tuple[tuple[str, str], ...]:
     """Whole licence texts, the notices they ask for, and every phrase that names a licence."""
-    found = [*NOTICES, *((licence, phrase.format(name)) for licence, name in _named() for phrase in PHRASES)]
+    phrases = ((licence, name, PHRASES if len(name.split()) > 1 else PLAIN_PHRASES) for licence, name in _named())
+    found = [*NOTICES, *((licence, phrase.format(name)) for licence, name, usual in phrases for phrase in usual)]
     for short, (name, versions) in GNU.items():
         for number, version in ((v.removesuffix(".0"), v) for v in versions):
             start = f"under the terms of the GNU {name} as published by the Free Software Foundation, "

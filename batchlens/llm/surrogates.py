@@ -4,10 +4,12 @@ Each entity is a number in the space of all values of its form, and a secret key
 picks one cycle through that space; the stand-in is the next value on the cycle.
 So an entity has the same stand-in everywhere, different entities of a form never
 share one, and none keeps its own value. Forms are kept: digits stay digits,
-letters keep case, script and their being vowels, card numbers keep a right or
-wrong check digit, and a name keeps its title and its ending, which carry gender.
-Every word of a name has its own stand-in, and words found in a name after a title
-are replaced wherever else the document has them.
+letters keep case, script and their being vowels, and check digits are right.
+Numbers with a wrong check digit are no card or account numbers and stay.
+
+Names are found after a title or by a common given name. Every word of a name has
+its own stand-in: a common one gets another of the same gender, any other keeps its
+ending. Words found in a name are replaced wherever else the document has them.
 """
 
 from __future__ import annotations
@@ -15,13 +17,38 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from functools import lru_cache
+from ipaddress import IPv6Address
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TITLES = "Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Srta|Signor|Signora|господин|госпожа|κύριος|κυρία"
+_TITLES = "Mr|Mrs|Ms|Miss|Mister|Dr|Prof|Doktor|Professor|Doctor|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Srta|Signor|Signora|господин|госпожа|κύριος|κυρία"
+
+#: Offices that follow a title in place of a name.
+_OFFICES = "President|Chairman|Chairwoman|Speaker|Secretary|Minister|Ambassador|Justice|Mayor|Director|Commissioner|Präsident|Präsidentin|Minister|Ministerin|Kanzler|Kanzlerin|Doktor|Professor|Président|Présidente|Ministre|Presidente|Presidenta|Ministro|Ministra"
+
+#: Common given names, women's and men's, and family names: a stand-in comes from the same list.
+FEMALE = """Alice Amelia Andrea Angela Anna Anne Barbara Beatrice Birgit Camille Carla Carmen Caroline Catherine Charlotte Chloe Christine
+Clara Claudia Cristina Daniela Deborah Diana Elena Elisabeth Elizabeth Ella Emily Emma Erika Eva Fiona Franziska Gabriela Hannah Heidi
+Helen Helena Ingrid Irene Isabel Isabella Jennifer Jessica Johanna Julia Juliette Karen Katharina Kathleen Laura Lena Linda Lisa Lucia
+Lucy Manon Margaret Maria Marie Marta Martina Mary Megan Michelle Monika Natalie Nicole Nina Olivia Patricia Paula Petra Rachel Rebecca
+Renate Sabine Sandra Sarah Silvia Simone Sofia Sophie Stephanie Susan Teresa Theresa Ursula Valerie Vanessa Victoria Yvonne""".split()
+MALE = """Adam Adrian Alan Albert Alberto Alejandro Alexander Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernd Brian Carlos
+Charles Christian Christopher Daniel David Dennis Diego Dieter Dominik Edward Eric Fabian Felix Fernando Francisco Franz Frederic Gerhard
+George Guillaume Hans Heinrich Henry Hugo Ignacio Jacob Jacques James Javier Jean Jens John Jonathan Jorge Joseph Juan Julien Jürgen Karl
+Kenneth Kevin Klaus Lars Laurent Lorenzo Louis Luis Manuel Markus Martin Matthew Matthias Michael Miguel Nicholas Nicolas Oliver Pablo
+Patrick Paul Pedro Peter Philipp Pierre Rafael Raymond Richard Robert Roger Samuel Sebastian Stefan Stephen Thomas Tobias Vincent Walter William Wolfgang""".split()
+FAMILY = """Adams Alvarez Anderson Bailey Baker Bauer Becker Bennett Bernard Blanc Brooks Brown Campbell Carter Castillo Clark Collins Cooper
+Davis Diaz Dubois Dupont Durand Edwards Evans Fernandez Fischer Fontaine Foster Garcia Garnier Gomez Gonzalez Graham Gray Green Griffin
+Hall Harris Hernandez Hill Hoffmann Howard Hughes Jackson Jenkins Johnson Jones Keller Kelly Klein Koch Kaiser Lambert Lange Lefebvre
+Leroy Lewis Lopez Martinez Mercier Meyer Miller Mitchell Moore Morales Moreau Morgan Morris Müller Murphy Nelson Neumann Ortega Parker
+Perez Peterson Phillips Powell Ramirez Reed Richter Rivera Roberts Robinson Rodriguez Romero Rousseau Russell Sanchez Schmidt Schneider
+Schröder Schulz Scott Simmons Smith Stewart Sullivan Taylor Thompson Torres Turner Wagner Walker Ward Watson Weber White Williams Wilson Wright Zimmermann""".split()
+NAMES = {name: group for group in (FEMALE, MALE, FAMILY) for name in group}
+GIVEN = frozenset([*FEMALE, *MALE])
 
 #: Small words inside names, which keep their place before a capital letter.
 _PARTICLES = "von|van|zu|zur|vom|de|der|den|del|della|di|da|do|dos|du|la|le|el|al|bin|ibn|ben"
@@ -39,20 +66,28 @@ _NATIONAL = r"""(?:
 
 #: What counts as an entity. Each kind's value is the group of the same name.
 ENTITIES = re.compile(
-    r"""(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})
+    r"""(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})
     |(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)
         |(?<![\w.,/+-])"""
     + _NATIONAL
     + r"""(?![\w:]|[.,/-]\d))
     |(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
-    |(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))
-    |(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?)(?P<secret>[A-Za-z0-9+/_-]{8,})
+    |(?P<ipv6>(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]))
+    |(?P<card>(?<![\w.])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w))
+    |(?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
+    |(?<![\w-])(?:AKIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[-_](?:live_|test_|proj-)?)(?P<key>[A-Za-z0-9_-]{16,})
+    |(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[:=]\s*["']?)(?P<secret>(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{8,})
     |\b(?:"""
     + _TITLES
-    + rf""")\b\.?\s(?P<name>{_PART}(?:(?:[ -]|(?<=\b[^\W\d_])\.[ ]?){_PART}){{0,2}})""",
+    + rf""")\b\.?\s(?!(?:{_OFFICES})\b)(?P<name>{_PART}(?:(?:[ -]|(?<=\b[^\W\d_])\.[ ]?){_PART}){{0,2}})""",
     re.VERBOSE,
 )
 
+#: What may be a given name before another capital, and the rest of the name after it.
+_FIRST = re.compile(r"\b[A-Z][a-zà-ÿ]+(?=[ ]\S)")
+_REST = re.compile(rf"[ ](?:[A-Z]\.[ ])?{_PART}(?:-{_PART})?")
+_VERSION = re.compile(r"(?:\b(?:version|release|build|section)|\bv)[.:]?\s*\Z", re.IGNORECASE)
+
 WORD, PARTICLES = re.compile(r"[^\W\d_]+"), frozenset(_PARTICLES.split("|"))
 
 #: Letters that may stand for one another, by script and sound.
@@ -107,8 +142,14 @@ def next_on_cycle(value: int, size: int, key: bytes) -> int:
     return _shuffled((_shuffled(value, size, key) + 1) % size, size, key, back=True) if size > 1 else value
 
 
+#: Characters that are replaced as one number.
+LONGEST_NUMBER = 256
+
+
 def _replace(value: str, key: bytes, alphabets: list[str | None]) -> str:
-    """Replace the characters that have an alphabet, as one number whose digits they are."""
+    """Replace the characters that have an alphabet, as one number whose digits they are; long values piece by piece."""
+    if len(value) > LONGEST_NUMBER:
+        return "".join(_replace(value[k : k + LONGEST_NUMBER], key, alphabets[k : k + LONGEST_NUMBER]) for k in range(0, len(value), LONGEST_NUMBER))
     form = "".join(a[0] if a else c for a, c in zip(alphabets, value, strict=True))
     own = hashlib.blake2b(form.encode(), key=key, digest_size=32).digest()
     number, size = 0, 1
@@ -128,8 +169,50 @@ def _check_sum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10
 
 
+def _is_entity(kind: str, value: str, before: str) -> bool:
+    """Whether a match is what it looks like: check digits are right, and a version is no address."""
+    if kind == "card":
+        digits = re.sub(r"\D", "", value)
+        return digits[0] in "3456" and _check_sum(digits) == 0
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    if kind == "ipv6":
+        try:
+            return IPv6Address(value) and len(re.findall("[0-9A-Fa-f]+", value)) > 2
+        except ValueError:
+            return False
+    return kind != "ip" or not _VERSION.search(before)
+
+
+def find_entities(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the entities in ``text``, in order."""
+    found = []
+    for match in ENTITIES.finditer(text):
+        kind, (start, end) = match.lastgroup, match.span(match.lastgroup)
+        if _is_entity(kind, text[start:end], text[max(0, start - 12) : start]):
+            found.append((kind, start, end))
+    # a given name with another word of a name behind it needs no title
+    for match in _FIRST.finditer(text):
+        if match[0] in GIVEN and (rest := _REST.match(text, match.end())):
+            place = bisect_left(found, match.start(), key=lambda entity: entity[2])
+            if place == len(found) or found[place][1] >= rest.end():
+                found.insert(place, ("name", match.start(), rest.end()))
+    return found
+
+
 def _other_word(word: str, key: bytes) -> str:
     """The stand-in of one word of a name, the same in capitals and small letters."""
+    if (group := NAMES.get(word.capitalize())) and (word.isupper() or word[0].isupper()):
+        other = group[next_on_cycle(group.index(word.capitalize()), len(group), key)]
+        return other.upper() if word.isupper() else other
+    other = _other_letters(word, key)
+    while other.capitalize() in NAMES:
+        other = _other_letters(other, key)  # names of the lists stand for one another only
+    return other
+
+
+def _other_letters(word: str, key: bytes) -> str:
     small = "".join(c.lower() if len(c.lower()) == 1 else c for c in word)
     alphabets = [_alphabet(letter) for letter in small]
     if len(word) > 3:
@@ -144,9 +227,16 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return ".".join(map(str, number.to_bytes(4)))
     if kind == "name":
         return WORD.sub(lambda word: word[0] if word[0] in PARTICLES else _other_word(word[0], key), value)
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        rest = _replace(plain[4:], key, [_alphabet(c) if c.isdigit() else None for c in plain[4:]])
+        check = 98 - int("".join(str(int(c, 36)) for c in f"{rest}{plain[:2]}00")) % 97
+        digits = iter(f"{plain[:2]}{check:02}{rest}")
+        return "".join(c if c == " " else next(digits) for c in value)
     alphabets = [_alphabet(letter) for letter in value]
-    if kind == "secret" and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value):
-        alphabets = ["0123456789abcdef" if value == value.lower() else "0123456789ABCDEF"] * len(value)
+    if kind == "ipv6" or kind == "secret" and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value):
+        digits = "0123456789abcdef" if value == value.lower() else "0123456789ABCDEF"
+        alphabets = [digits if c in digits else None for c in value]
     elif kind == "phone":
         start = re.match(r"\+\d{1,3}?(?=\D|\d{6})|1(?=\D)|\(?0*", value).end()
         alphabets[:start] = [None] * start
@@ -191,7 +281,7 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
                 found[kind] = found.get(kind, 0) + 1
                 return stand_in(kind, entity, secret)
 
-            entities = [(m.lastgroup, *m.span(m.lastgroup)) for m in ENTITIES.finditer(value)]
+            entities = find_entities(value)
             named = mentions([value[start:end] for kind, start, end in entities if kind == "name"])
             out, done = [], 0
             for kind, start, end in [*entities, (None, len(value), len(value))]:
