@@ -132,62 +132,72 @@ def linked(both, left, right, percent: float = PERCENT):
 
 
 class Block:
-    """Texts of one task: their sizes ``n`` and shared shingles, numbered from 0."""
+    """Texts of one task, numbered from 0: their sizes ``n``, their shared shingles, and ``rarest``, of which two that link share one."""
 
-    def __init__(self, n: np.ndarray, shingles: list[np.ndarray], percent: float = PERCENT):
+    def __init__(self, n: np.ndarray, shingles: list[np.ndarray], rarest: list[np.ndarray], percent: float = PERCENT):
         self.n, self.percent = n, percent
-        lengths = np.array([len(s) for s in shingles])
-        self.starts = np.concatenate([[0], np.cumsum(lengths)])
-        self.values, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
-        self.numbers = numbers.astype(np.int32)
-
-    def shingles(self, text: int) -> np.ndarray:
-        return self.numbers[self.starts[text] : self.starts[text + 1]]
-
-    def overlap(self, marked: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """How many of each text's shingles are marked; ``marked`` has a flag for each number."""
-        if len(texts) * 4 > len(self.n):
-            return np.add.reduceat(marked[self.numbers], self.starts[:-1], dtype=np.int64)[texts]
-        return np.array([np.count_nonzero(marked[self.shingles(t)]) for t in texts])
-
-    def mark(self, texts) -> np.ndarray:
-        marked = np.zeros(len(self.values), bool)
-        for text in texts:
-            marked[self.shingles(text)] = True
-        return marked
+        self.sizes, self.rare = np.array([len(s) for s in shingles]), np.array([len(r) for r in rarest])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        values, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
+        self.numbers, self.marked = numbers.astype(np.int32), np.zeros(len(values), bool)
+        # the texts that have one among their rarest stand together, from its place in ``firsts``
+        self.rarest = np.unique(np.concatenate(rarest), return_inverse=True)[1]
+        self.having = np.repeat(np.arange(len(n)), self.rare)[np.argsort(self.rarest, kind="stable")]
+        self.firsts = np.concatenate([[0], np.cumsum(np.bincount(self.rarest))])
+        self.rare_starts = np.cumsum(self.rare) - self.rare
+
+    def sharing(self, texts) -> np.ndarray:
+        """All texts that share one of their ``rarest`` with one of ``texts``; no others link to them."""
+        rarest = np.unique(self.rarest[_ranges(self.rare_starts[texts], self.rare[texts])])
+        return np.unique(self.having[_ranges(self.firsts[rarest], self.firsts[rarest + 1] - self.firsts[rarest])])
+
+    def overlap(self, union, texts: np.ndarray) -> np.ndarray:
+        """How many shingles each of ``texts`` has in common with those of ``union`` together."""
+        if not len(texts):
+            return np.zeros(0, np.int64)
+        marks, sizes = self.numbers[_ranges(self.starts[union], self.sizes[union])], self.sizes[texts]
+        self.marked[marks] = True
+        both = np.add.reduceat(self.marked[self.numbers[_ranges(self.starts[texts], sizes)]], np.cumsum(sizes) - sizes, dtype=np.int64)
+        self.marked[marks] = False
+        return both
 
     def clusters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text the first text of its cluster, a member it links to, and how many shingles they share."""
         first = np.arange(len(self.n))
-        partner, shared, rest = first.copy(), self.n.copy(), first.copy()
-        while len(rest):
-            start, rest = rest[0], rest[1:]
-            level = [start]
-            while level and len(rest):
+        partner, shared, left = first.copy(), self.n.copy(), np.ones(len(self.n), bool)
+        for start in range(len(self.n)):
+            level = [start] if left[start] else []
+            left[level] = False
+            while level:
                 # no member shares more than the union does: only texts with enough in it are compared with members
-                union = self.overlap(self.mark(level), rest)
-                near, reached = rest[100 * union >= self.percent * self.n[rest]], []
+                near, reached = self.sharing(level), []
+                near = near[left[near]]
+                near = near[100 * self.overlap(level, near) >= self.percent * self.n[near]]
                 for member in level:
                     if not len(near):
                         break
-                    both = self.overlap(self.mark([member]), near)
+                    both = self.overlap([member], near)
                     hits = linked(both, self.n[member], self.n[near], self.percent)
                     partner[near[hits]], shared[near[hits]] = member, both[hits]
                     reached += near[hits].tolist()
                     near = near[~hits]
-                first[reached] = start
-                rest = rest[~np.isin(rest, reached)]
+                first[reached], left[reached] = start, False
                 level = reached
         return first, partner, shared
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several ranges, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _clusters(texts: DataFrame, percent: float) -> DataFrame:
     """``doc_id`` with ``cluster``, the smallest id of the texts it links to within its block, and one of these as ``partner``."""
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("doc_id", ignore_index=True)
         ids, n = block["doc_id"].to_numpy(), block["n"].to_numpy()
-        first, partner, shared = Block(n, block["shingles"].tolist(), percent).clusters()
+        first, partner, shared = Block(n, block["shingles"].tolist(), block["rarest"].tolist(), percent).clusters()
         return pd.DataFrame({"doc_id": ids, "cluster": ids[first], "partner": ids[partner], "similarity": shared / (n + n[partner] - shared)})
 
     return texts.groupBy("part", "block").applyInPandas(link, "doc_id long, cluster long, partner long, similarity double")
@@ -215,11 +225,12 @@ def _late_links(texts: DataFrame, percent: float) -> DataFrame:
     """
     sizes = texts.groupBy("part", "cluster").count()
     largest = sizes.groupBy("part").agg(F.max_by("cluster", F.struct("count", "cluster")).alias("cluster"))
-    # one row for each part that was cut
-    asking = texts.join(F.broadcast(largest), ["part", "cluster"], "left_anti")
-    present = texts.select(F.explode("rarest").alias("shingle"), "part", "block", F.col("cluster").alias("other")).distinct()
-    wanted = asking.select("doc_id", "cluster", F.explode("rarest").alias("shingle")).join(present, "shingle").where("cluster <> other")
-    sent = stored(wanted.select("doc_id", "part", "block").distinct().join(asking.select("doc_id", "n", "shingles", "cluster"), "doc_id"), "sent")
+    asking = texts.join(largest, ["part", "cluster"], "left_anti")
+    # a block counts once for each shingle, however many of its clusters have it
+    present = texts.select(F.explode("rarest").alias("shingle"), "part", "block", "cluster").groupBy("shingle", "part", "block").agg(F.min("cluster").alias("least"), F.max("cluster").alias("most"))
+    wanted = asking.select("doc_id", "cluster", F.explode("rarest").alias("shingle")).join(present, "shingle").where("cluster <> least or cluster <> most")
+    columns = ["doc_id", "n", "shingles", "rarest", "cluster"]
+    sent = stored(wanted.select("doc_id", "part", "block").distinct().join(asking.select(columns), "doc_id"), "sent")
 
     def link(there: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         columns, found = ["a", "b", "left", "right", "similarity"], {}
@@ -227,19 +238,17 @@ def _late_links(texts: DataFrame, percent: float) -> DataFrame:
             return pd.DataFrame(columns=columns)
         every = pd.concat([there, asked], ignore_index=True)
         ids, n, cluster = (every[c].to_numpy() for c in ("doc_id", "n", "cluster"))
-        block, members = Block(n, every["shingles"].tolist(), percent), np.arange(len(there))
-        for own, texts in asked.groupby("cluster").groups.items():
-            others, texts = members[cluster[members] != own], np.asarray(texts) + len(there)
-            near = texts[100 * block.overlap(block.mark(others), texts) >= percent * n[texts]]
-            for text in near.tolist():
-                both = block.overlap(block.mark([text]), others)
-                hits = linked(both, n[text], n[others], percent)
-                reached, places = np.unique(cluster[others[hits]], return_index=True)
-                for other, member, shared in zip(reached, others[hits][places], both[hits][places], strict=True):
-                    found[own, other] = (ids[text], ids[member], shared / (n[text] + n[member] - shared))
+        block = Block(n, every["shingles"].tolist(), every["rarest"].tolist(), percent)
+        for text in range(len(there), len(every)):
+            others = block.sharing([text])
+            others = others[(others < len(there)) & (cluster[others] != cluster[text])]
+            both = block.overlap([text], others)
+            hits = linked(both, n[text], n[others], percent)
+            for member, shared in zip(others[hits].tolist(), both[hits].tolist(), strict=True):
+                found[cluster[text], cluster[member]] = (ids[text], ids[member], shared / (n[text] + n[member] - shared))
         return pd.DataFrame([(*pair, *link) for pair, link in found.items()], columns=columns)
 
-    return texts.groupBy("part", "block").cogroup(sent.groupBy("part", "block")).applyInPandas(link, "a long, b long, left long, right long, similarity double")
+    return texts.select(*columns, "part", "block").groupBy("part", "block").cogroup(sent.groupBy("part", "block")).applyInPandas(link, "a long, b long, left long, right long, similarity double")
 
 
 def connect(texts: DataFrame, block_shingles: int = BLOCK_SHINGLES, percent: float = PERCENT) -> DataFrame:
@@ -257,8 +266,8 @@ def connect(texts: DataFrame, block_shingles: int = BLOCK_SHINGLES, percent: flo
     # no more rows than all shingles divided by those of a block
     cut = stored(sizes.where(F.col("held") > block_shingles).select("part", F.ceil(F.col("held") / block_shingles).alias("blocks")), "cut")
     block = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
-    blocks = parted.join(sizes.where("texts > 1").select("part"), "part", "left_semi").join(F.broadcast(cut), "part", "left").withColumn("block", block)
-    clusters = stored(_clusters(blocks.select("doc_id", "n", "shingles", "part", "block"), percent), "clusters")
+    blocks = parted.join(sizes.where("texts > 1").select("part"), "part", "left_semi").join(cut, "part", "left").withColumn("block", block)
+    clusters = stored(_clusters(blocks.select("doc_id", "n", "shingles", "rarest", "part", "block"), percent), "clusters")
     links = clusters.select(F.col("doc_id").alias("a"), F.col("cluster").alias("b"), F.col("partner").alias("left"), F.col("doc_id").alias("right"), "similarity")
     if cut.isEmpty():
         return links

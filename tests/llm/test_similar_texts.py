@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -53,6 +54,19 @@ def test_groups_equal_brute_force(spark, block_shingles):
     assert found == _brute_force(rows)
 
 
+def test_texts_of_common_passages_are_soon_told_apart():
+    # 100 times as many comparisons would be needed if every text met every other
+    draw = np.random.default_rng(1)
+    passages = [draw.integers(0, 2**62, 40) for _ in range(1500)]
+    sets = [np.unique(np.concatenate([passages[k] for k in draw.choice(1500, 4, replace=False)])) for _ in range(6000)]
+    sets += [np.concatenate([sets[0][:-9], [1, 2]]), np.concatenate([sets[6000 - 1][:-9], [3]])]
+    block = ngram_join.Block(np.array([len(s) for s in sets]), sets, [s[: len(s) // 4 + 1] for s in sets])
+    started = time.process_time()
+    first, partner, _ = block.clusters()
+    assert time.process_time() - started < 20
+    assert first[6000] == partner[6000] == 0 and first[6001] == 5999 and len(set(first.tolist())) == 6000
+
+
 def test_groups_of_an_empty_table_and_of_rows_without_ids(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     repeated = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, None)]
