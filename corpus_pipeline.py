@@ -3,6 +3,11 @@
 Every stage takes the documents that the one before it kept. All but the last
 return the columns of ``documents``; the last gives the place of every piece of
 a document in a training sequence.
+
+Rows are told apart by their id and text together. So documents without an id, and
+different texts under one id, are judged like all others; only rows that repeat
+both count as copies. A null text has no language, so it goes in the first stage.
+An empty table stays empty, and further columns are passed on.
 """
 
 from __future__ import annotations
@@ -26,15 +31,23 @@ def identify_language(spark: SparkSession, documents: DataFrame, tables_dir: str
     return known.withColumn("lang", F.col("lang_pred")).select(documents.columns)
 
 
+def _by_content(documents: DataFrame) -> DataFrame:
+    """``documents`` with an id made of their id and text, and the old one as ``__id``."""
+    return documents.withColumnRenamed("doc_id", "__id").withColumn("doc_id", F.xxhash64("__id", "text"))
+
+
 def apply_quality_rules(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that read like usual text of their language."""
-    judged = quality.judge_quality(documents.select("doc_id", "text", "lang"))
-    return documents.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(documents.columns)
+    rows = _by_content(documents)
+    judged = quality.judge_quality(rows.select("doc_id", "text", "lang"))
+    kept = rows.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.drop("doc_id").withColumnRenamed("__id", "doc_id").select(documents.columns)
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return ngram_join.first_of_each_group(documents).select(documents.columns)
+    kept = ngram_join.first_of_each_group(_by_content(documents))
+    return kept.drop("doc_id").withColumnRenamed("__id", "doc_id").select(documents.columns)
 
 
 def replace_private_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
