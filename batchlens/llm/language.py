@@ -8,7 +8,6 @@ characters down to one. A text's language is the one with the largest sum.
 from __future__ import annotations
 
 import re
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,9 +26,7 @@ KNOWN_WORDS = 20_000
 LONGEST_RUN = 4
 UNDETERMINED = "und"
 
-#: Signs such as "½" that count as parts of words but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_letters = re.compile(rf"[^\W\d_{_NUMERALS}]+").findall
+_letters = re.compile(r"[^\W\d_]+").findall
 
 
 @dataclass
@@ -120,7 +117,8 @@ class _Rows(dict):
         return place
 
     def score(self, text: str | None) -> tuple[str, float]:
-        words = _letters(text.lower()) if text else []
+        # signs such as "½" may stand in words, but are no letters
+        words = _letters(text.lower()) if text and any(map(str.isalpha, text)) else []
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         if len(self) > len(self.model.words) + self.REMEMBERED:
