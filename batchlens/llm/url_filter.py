@@ -21,7 +21,7 @@ KNOWN_PARTS = 1_000
 FEATURES = [
     "length", "host_length", "depth", "labels", "digit_share", "host_digit_share", "hyphens",
     "entropy", "parameters", "suffix_blocked", "folder_blocked",
-]
+]
 
 
 def _lower(text: Column) -> Column:
