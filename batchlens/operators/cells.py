@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ["rowkey", "family", "qualifier"]
@@ -239,6 +239,31 @@ def apply_changes(
     return resolve_touched(cells, latest_events(valid)), rejected
 
 
+def cell_history(cells: DataFrame, changes: DataFrame, families: Iterable[str] = DEFAULT_FAMILIES) -> DataFrame:
+    """Every value that a cell ever held: ``(*CELL_KEY, value, from_seq, to_seq)``.
+
+    ``from_seq`` is the put that began a value, null for one stored before all changes;
+    ``to_seq`` is the next change of the cell, its family or its row, null if there is
+    none. Changes that cannot be applied are passed over. A row's changes are walked
+    once from the newest to the oldest; rows without changes take no part in that.
+    """
+    valid = classify_changes(changes, families).filter(F.col("reason").isNull()).select(*CHANGE_COLUMNS)
+    touched = valid.select("rowkey").distinct()
+    before = cells.select(F.lit(None).cast("bigint").alias("seq"), F.lit("put").alias("op"), *CELL_COLUMNS)
+    events = before.join(touched, "rowkey", "left_semi").unionByName(valid)
+
+    def next_seq(keys: list[str], *ops: str) -> Column:
+        # stored cells come last, where all changes are behind them
+        newer = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("seq")).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min(F.when(F.col("op").isin(*ops), F.col("seq"))).over(newer)
+
+    ends = F.least(next_seq(["rowkey"], "delete_row"), next_seq(["rowkey", "family"], "delete_family"), next_seq(CELL_KEY, "put", "delete_cell"))
+    columns = [*CELL_COLUMNS, F.col("seq").alias("from_seq"), "to_seq"]
+    changed = events.withColumn("to_seq", ends).filter(F.col("op") == "put").select(*columns)
+    untouched = before.join(touched, "rowkey", "left_anti").withColumn("to_seq", F.lit(None).cast("bigint")).select(*columns)
+    return changed.unionByName(untouched)
+
+
 def resolve_touched(cells: DataFrame, events: DataFrame) -> DataFrame:
     """Like :func:`resolve_cells`, but only rows named by an event go through the resolution.
 

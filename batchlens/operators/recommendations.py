@@ -2,7 +2,8 @@
 
 Every viewer and film gets a few numbers, learned by alternating least squares,
 whose product is the rating to expect. The best unrated films of a viewer are
-found by holding blocks of viewers against blocks of films.
+found by holding blocks of viewers against blocks of films. Films are similar if
+they share most of the viewers who like them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from batchlens.session import stored
 
 #: Viewers and films that a task holds against each other at once.
 BLOCK_VIEWERS, BLOCK_FILMS = 10_000, 5_000
+#: Viewers whose liked films are counted at once, and films that are held against all others at once.
+LIKING_VIEWERS, LIKED_FILMS = 2_000, 1_000
 #: One rating in so many is held back to measure the error.
 HELD_BACK = 10
 
@@ -99,3 +102,47 @@ def recommend_films(ratings: DataFrame, k: int = 10) -> tuple[DataFrame, float |
     best = best_unrated(learn_tastes(known), known, k)
     viewers, films = known.select("viewer", "user_id").distinct(), known.select("film", "movie_id").distinct()
     return best.join(viewers, "viewer").join(films, "film").select("user_id", "rank", "movie_id", "predicted"), error
+
+
+def shared_admirers(likes: DataFrame) -> DataFrame:
+    """``film``, ``other`` and ``common``: how many viewers like both, for every two films that share one.
+
+    ``likes`` holds each ``user_id`` and ``movie_id`` once. Viewers are counted in blocks, as
+    a product of matrices, so a block passes on one row for two films however many viewers share them.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for first in range(0, len(batch), LIKING_VIEWERS):
+                lists = batch["films"].iloc[first : first + LIKING_VIEWERS]
+                films, places = np.unique(np.concatenate(lists.to_list()), return_inverse=True)
+                liked = np.zeros((len(lists), len(films)), "float32")
+                liked[np.repeat(np.arange(len(lists)), lists.map(len)), places] = 1
+                for start in range(0, len(films), LIKED_FILMS):
+                    common = liked[:, start : start + LIKED_FILMS].T @ liked[:, start:]
+                    film, other = np.nonzero(np.triu(common, 1))
+                    yield pd.DataFrame({"film": films[start + film], "other": films[start + other], "common": common[film, other].astype("int64")})
+
+    films = likes.groupBy("user_id").agg(F.collect_list("movie_id").alias("films"))
+    blocks = films.select("films").mapInPandas(count, "film long, other long, common long")
+    return blocks.groupBy("film", "other").agg(F.sum("common").alias("common"))
+
+
+def similar_films(ratings: DataFrame, k: int = 10, liked: int = 4) -> DataFrame:
+    """``movie_id``, ``rank``, ``similar_id``, ``common`` and ``similarity``: the ``k`` films that share most of a film's admirers.
+
+    A viewer likes a film if their highest rating of it is at least ``liked``. ``similarity`` is the
+    share of viewers liking both among those liking at least one; ties go to the smaller id.
+    """
+    likes = stored(ratings.where(F.col("rating") >= liked).select("user_id", "movie_id").distinct(), "liked_films")
+    admirers = likes.groupBy("movie_id").agg(F.count("*").alias("admirers"))
+    pairs = (
+        shared_admirers(likes)
+        .join(admirers.toDF("film", "of_film"), "film")
+        .join(admirers.toDF("other", "of_other"), "other")
+        .withColumn("similarity", F.col("common") / (F.col("of_film") + F.col("of_other") - F.col("common")))
+    )
+    ways = [F.struct(F.col(a).alias("movie_id"), F.col(b).alias("similar_id")) for a, b in (("film", "other"), ("other", "film"))]
+    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
+    ranked = pairs.select("common", "similarity", F.inline(F.array(*ways))).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("movie_id", "rank", "similar_id", "common", "similarity")

@@ -119,6 +119,31 @@ def lookup_words(tf: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
+def document_lengths(tf: DataFrame) -> DataFrame:
+    """``(doc, length)``: the words of each document, repeats included; the empty token is no word."""
+    return tf.where("word != ''").groupBy("doc").agg(F.sum("tf").alias("length"))
+
+
+def search(tf: DataFrame, lengths: DataFrame, documents: int, queries: DataFrame, top: int = 10) -> DataFrame:
+    """``(query, rank, doc, score)``: the ``top`` documents that match each query's words best.
+
+    ``queries`` holds ``(query, word)``, one row per word. A word counts for more the fewer
+    of all ``documents`` hold it, and for less in long ones (BM25 with k1 = 1.2 and
+    b = 0.75). Scores have 6 decimals; ties go to the document first in binary order.
+    Only the asked words' rows are read from an index sorted by word.
+    """
+    asked = queries.where("word != ''").select("query", "word").distinct()
+    found = tf.join(asked.select("word").distinct(), "word", "left_semi")
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    mean = (lengths.agg(F.sum("length")).first()[0] or 0) / max(documents, 1)
+    rarity = F.ln(1 + (documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weight = rarity * (2.2 * F.col("tf")) / (F.col("tf") + 0.3 + 0.9 * F.col("length") / F.lit(mean))
+    matches = found.join(spread, "word").join(lengths, "doc").select("word", "doc", weight.alias("weight")).join(asked, "word")
+    scores = matches.groupBy("query", "doc").agg(F.round(F.sum("weight"), 6).alias("score"))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "doc")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query", "rank", "doc", "score")
+
+
 def _pairs(postings: Column, fmt: str, key: str) -> Column:
     return F.transform(postings, lambda p: F.format_string(fmt, p[key], p["tf"]))
 

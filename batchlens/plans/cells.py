@@ -66,15 +66,16 @@ END AS reason
 FROM c)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
-CELLS_APPLY_CHANGES_SQL = """
-WITH v AS (
+_VALID_CHANGES = """
   SELECT DISTINCT * FROM cell_changes
   WHERE op IN ('put', 'delete_cell', 'delete_family', 'delete_row')
     AND NOT (op = 'put' AND (family IS NULL OR qualifier IS NULL OR value IS NULL))
     AND NOT (op = 'delete_cell' AND (family IS NULL OR qualifier IS NULL))
     AND NOT (op = 'delete_family' AND family IS NULL)
     AND (family IS NULL OR family IN ('name', 'info', 'score'))
-), cand AS (
+"""
+CELLS_APPLY_CHANGES_SQL = f"""
+WITH v AS ({_VALID_CHANGES}), cand AS (
   SELECT rowkey, family, qualifier FROM cells
   UNION SELECT rowkey, family, qualifier FROM v WHERE op = 'put'
 ), touch AS (
@@ -91,6 +92,17 @@ SELECT c.rowkey, c.family, c.qualifier, c.value FROM cells c
   ANTI JOIN last USING (rowkey, family, qualifier)
 UNION ALL SELECT rowkey, family, qualifier, value FROM last WHERE op = 'put'
 """
+CELLS_HISTORY_SQL = f"""
+WITH v AS ({_VALID_CHANGES}), held AS (
+  SELECT rowkey, family, qualifier, value, NULL::BIGINT AS from_seq FROM cells
+  UNION ALL SELECT rowkey, family, qualifier, value, seq FROM v WHERE op = 'put'
+)
+SELECT h.rowkey, h.family, h.qualifier, h.value, h.from_seq, min(v.seq) AS to_seq
+FROM held h LEFT JOIN v ON v.rowkey = h.rowkey AND (h.from_seq IS NULL OR v.seq > h.from_seq) AND (
+     v.op = 'delete_row' OR (v.op = 'delete_family' AND v.family = h.family)
+  OR (v.op IN ('put', 'delete_cell') AND v.family = h.family AND v.qualifier = h.qualifier))
+GROUP BY ALL
+"""
 
 
 def cells_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +136,11 @@ def cells_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_cell_changes(spark, name, changes_table(spark, tables_dir), fresh_path(spark, "cell_rejects"))
 
 
+def cells_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each cell ever held, with the changes that began and ended it."""
+    return C.cell_history(cells_table(spark, tables_dir), changes_table(spark, tables_dir))
+
+
 def cells_rejected_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change that cannot be applied, with its reason."""
     return C.rejected_changes(changes_table(spark, tables_dir))

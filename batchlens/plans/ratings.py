@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import ratings as R
 from batchlens.operators.recommendations import recommend_films
+from batchlens.operators.recommendations import similar_films as find_similar
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,18 @@ WHERE r.rating IS NOT NULL AND r.movie_id IN (SELECT movie_id FROM ({REVIEWER_TO
 GROUP BY r.movie_id, m.title
 """
 
+SIMILAR_FILMS_SQL = """
+WITH l AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= 4),
+n AS (SELECT movie_id, count(*) AS n FROM l GROUP BY movie_id),
+p AS (SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS common
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+s AS (SELECT p.*, common / (x.n + y.n - common) AS similarity
+      FROM p JOIN n x ON x.movie_id = p.movie_id JOIN n y ON y.movie_id = p.similar_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, common, similarity
+FROM s QUALIFY rank <= 10
+"""
+
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     def read(name: str) -> DataFrame:
@@ -113,3 +126,8 @@ def film_recommendations(ratings: DataFrame) -> DataFrame:
     films, error = recommend_films(ratings)
     log.info("root mean square error on held-back ratings: %s", "too few ratings" if error is None else f"{error:.3f}")
     return films
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every film, the ten films that share most of its admirers."""
+    return find_similar(_tables(spark, tables_dir)[0])

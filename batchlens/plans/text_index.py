@@ -131,6 +131,14 @@ def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.keywords(_term_frequencies(spark, tables_dir), corpus(spark, tables_dir).count())
 
 
+def search_corpus(documents: DataFrame, queries: DataFrame, top: int = 10) -> DataFrame:
+    """Index ``documents`` (``doc``, ``text``) in tables and answer ``queries`` (``query``, ``word``) from these."""
+    spark, name = documents.sparkSession, fresh_table_name("search_index")
+    index = store_term_frequencies(X.term_frequencies(X.tokenize_lines(documents)), name, fresh_path(spark, name))
+    lengths = stored(X.document_lengths(index), "document_lengths")
+    return X.search(index, lengths, documents.count(), queries, top)
+
+
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, df, postings) with postings in binary order of doc."""
     return X.inverted_index(_term_frequencies(spark, tables_dir))

@@ -207,3 +207,19 @@ def test_deleted_family_stays_away(spark, tables):
     assert S.put_stored(spark, name, "5", "info", "class", "1").where("family = 'score'").isEmpty()
     with pytest.raises(Exception, match="invalid put"):
         S.put_stored(spark, name, "5", "score", "programming", "1").collect()
+
+
+def test_history_ends_in_the_present(spark):
+    cells = spark.createDataFrame([("1", "name", "name", "old"), ("2", "score", "x", "7"), ("3", "info", "class", "c")], CELLS)
+    changes = [
+        (9, "put", "1", "name", "name", "newest"), (4, "put", "1", "name", "name", "new"), (4, "put", "1", "name", "name", "new"),
+        (6, "delete_row", "1", None, None, None), (5, "delete_family", "2", "score", None, None), (7, "put", "2", "score", "x", "7"),
+        (8, "delete_cell", "2", "score", "y", None), (2, "put", "2", "extra", "x", "refused"), (3, "put", "2", "info", "class", None),
+    ]
+    log = spark.createDataFrame(changes, CHANGES)
+    history = C.cell_history(cells, log)
+    assert rows(history) == sorted([
+        ("1", "name", "name", "old", None, 4), ("1", "name", "name", "new", 4, 6), ("1", "name", "name", "newest", 9, None),
+        ("2", "score", "x", "7", None, 5), ("2", "score", "x", "7", 7, None), ("3", "info", "class", "c", None, None),
+    ], key=repr)
+    assert rows(history.where("to_seq is null"), *C.CELL_COLUMNS) == rows(C.apply_changes(cells, log)[0], *C.CELL_COLUMNS)

@@ -19,6 +19,7 @@ CASES = [
     (traffic.traffic_top_phones, traffic.TRAFFIC_TOP_PHONES_SQL),
     (traffic.traffic_hourly, traffic.TRAFFIC_HOURLY_SQL),
     (traffic.traffic_sessions, traffic.TRAFFIC_SESSIONS_SQL),
+    (traffic.traffic_archive_load, traffic.TRAFFIC_ARCHIVE_SQL),
     (text_index.tokenize_lines, text_index.TOKENIZE_LINES_SQL),
     (text_index.tokenize_whole, text_index.TOKENIZE_WHOLE_SQL),
     (text_index.term_frequencies, text_index.TERM_FREQUENCIES_SQL),
@@ -26,6 +27,7 @@ CASES = [
     (text_index.document_keywords, text_index.DOCUMENT_KEYWORDS_SQL),
     (ratings.rating_by_age, ratings.RATING_BY_AGE_SQL),
     (ratings.rating_by_film_and_age, ratings.RATING_BY_FILM_AND_AGE_SQL),
+    (ratings.similar_films, ratings.SIMILAR_FILMS_SQL),
     (ratings.top_movies_by_gender, ratings.TOP_MOVIES_BY_GENDER_SQL),
     (ratings.most_active_reviewer, ratings.MOST_ACTIVE_REVIEWER_SQL),
     (ratings.reviewer_top_movies, ratings.REVIEWER_TOP_MOVIES_SQL),
@@ -41,6 +43,7 @@ CASES = [
     (tables.table_create_and_load, tables.TABLE_CREATE_AND_LOAD_SQL),
     (cells.cells_apply_changes, cells.CELLS_APPLY_CHANGES_SQL),
     (cells.cells_rejected_changes, cells.CELLS_REJECTED_CHANGES_SQL),
+    (cells.cells_history, cells.CELLS_HISTORY_SQL),
     (cells.cells_get_columns, cells.CELLS_GET_COLUMNS_SQL),
     (cells.cells_scan, cells.CELLS_SCAN_SQL),
     (cells.cells_scan_range, cells.CELLS_SCAN_RANGE_SQL),

@@ -40,3 +40,21 @@ def test_blocks_find_the_same_films_as_all_products(spark):
     for viewer, group in R.best_unrated(model, known, 4).groupBy("viewer").agg(F.sort_array(F.collect_list(F.struct("rank", "film")))).collect():
         scores = {f: sum(a * b for a, b in zip(tastes[viewer], x, strict=True)) for f, x in films.items() if (viewer, f) not in seen}
         assert [g.film for g in group] == sorted(scores, key=lambda f: -scores[f])[:4]
+
+
+def test_similar_films_share_their_admirers(spark, monkeypatch):
+    monkeypatch.setattr(R, "LIKING_VIEWERS", 3)
+    monkeypatch.setattr(R, "LIKED_FILMS", 2)
+    draw = random.Random(5)
+    rows = [(v, 10**10 + f, draw.choice([1, 3, 4, 5, None])) for v in range(30) for f in range(9) for _ in range(draw.choice([0, 1, 2]))]
+    likes = {}
+    for viewer, film, rating in rows:
+        if rating and rating >= 4:
+            likes.setdefault(film, set()).add(viewer)
+    want = []
+    for film in sorted(likes):
+        scores = [(-len(likes[film] & likes[o]) / len(likes[film] | likes[o]), o) for o in likes if o != film and likes[film] & likes[o]]
+        want += [(film, k, o, len(likes[film] & likes[o]), -score) for k, (score, o) in enumerate(sorted(scores)[:4], 1)]
+    got = R.similar_films(spark.createDataFrame(rows, RATINGS), k=4)
+    assert [tuple(r) for r in got.orderBy("movie_id", "rank").collect()] == want
+    assert R.similar_films(spark.createDataFrame([(1, 1, 5), (1, 2, 3)], RATINGS)).count() == 0

@@ -1,5 +1,8 @@
+import math
 from collections import Counter
 
+import pytest
+
 from batchlens.operators import text_index as X
 from batchlens.plans import text_index as P
 from tests.conftest import rows, write_tables
@@ -105,3 +108,23 @@ def test_first_tokens_skip_lines_of_spaces(spark):
     docs = _docs(spark, [("a", "   \n  x y"), ("b", "\nz"), ("c", "   "), ("d", ""), ("e", " q"), ("f", "w\r\nv")])
     got = {r.doc: r.word for r in X.first_tokens(docs).collect()}
     assert got == {"a": "", "b": "", "e": "", "f": "w"}
+
+
+def test_search_ranks_by_rare_words_in_short_documents(spark):
+    texts = {"b": "sea sea sky", "a": "sea sea sky", "long": "sea " + "sand " * 40, "other": "sand  rock", "empty": ""}
+    queries = [(1, "sea"), (1, "sky"), (2, "sand"), (2, "missing"), (3, "missing"), (4, "")]
+    documents = spark.createDataFrame(list(texts.items()), "doc string, text string")
+    got = P.search_corpus(documents, spark.createDataFrame(queries, "query int, word string"), top=3)
+    words = {doc: text.split() for doc, text in texts.items()}
+    mean = sum(map(len, words.values())) / len(words)
+    want = []
+    for query in (1, 2):
+        scores = {}
+        for word in {w for q, w in queries if q == query}:
+            holders = [doc for doc in words if word in words[doc]]
+            for doc in holders:
+                tf, rarity = words[doc].count(word), math.log(1 + (len(words) - len(holders) + 0.5) / (len(holders) + 0.5))
+                scores[doc] = scores.get(doc, 0) + rarity * 2.2 * tf / (tf + 0.3 + 0.9 * len(words[doc]) / mean)
+        best = sorted(scores, key=lambda doc: (-round(scores[doc], 6), doc))[:3]
+        want += [(query, k, doc, pytest.approx(scores[doc], abs=1e-6)) for k, doc in enumerate(best, 1)]
+    assert [tuple(r) for r in got.orderBy("query", "rank").collect()] == want
