@@ -72,13 +72,13 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", max_texts
     counted = stored(words.groupBy("lang", "word").count(), "word_counts")
     top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= KNOWN_WORDS)
 
-    def runs(size: int) -> Column:
-        marked = F.concat(F.lit("<"), "word", F.lit(">")) if size > 1 else F.col("word")
-        places = F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1)))
-        return F.transform(places, lambda k: F.struct(F.lit(size).alias("size"), F.substring(marked, k, size).alias("run")))
-
-    every = counted.select("lang", "count", F.explode(F.flatten(F.array(*[runs(size) for size in range(1, LONGEST_RUN + 1)]))).alias("of"))
-    run_counts = every.where(F.length("of.run") == F.col("of.size")).groupBy("lang", "of.size", "of.run").agg(F.sum("count").alias("count"))
+    # a run of one is a plain letter, longer ones see the word's marked ends
+    places = counted.select("lang", "count", F.concat(F.lit("<"), "word", F.lit(">")).alias("marked")).select(
+        "*", F.explode(F.sequence(F.lit(1), F.length("marked"))).alias("place")
+    )
+    by_size = F.array(*[F.struct(F.lit(size).alias("size"), F.substring("marked", F.col("place"), F.lit(size)).alias("run")) for size in range(1, LONGEST_RUN + 1)])
+    every = places.select("lang", "count", F.inline(by_size)).where((F.length("run") == F.col("size")) & ~F.col("run").isin("<", ">"))
+    run_counts = every.groupBy("lang", "size", "run").agg(F.sum("count").alias("count"))
 
     languages = sorted(sizes)
     by_word: dict = defaultdict(lambda: np.zeros(len(languages)))
