@@ -105,16 +105,24 @@ class _Rows(dict):
         self.update(self.model.words)
         self.table = np.concatenate([self.model.word_table, np.zeros((1024, len(self.model.languages)), "float32")])
 
-    def __missing__(self, word: str) -> int:
-        place = self[word] = len(self)
-        if place == len(self.table):
+    def add(self, words: list[str]) -> None:
+        """Give unseen words rows, each the mean of the word's longest known runs; all at once, as one by one is slow."""
+        first, known, found, counts = len(self), self.model.runs, [], []
+        for word in words:
+            self[word] = len(self)
+            before = len(found)
+            for size in range(LONGEST_RUN, 0, -1):
+                found += [known[run] for run in _runs(word, size) if run in known]
+                if len(found) > before:
+                    break
+            counts.append(len(found) - before)
+        while len(self) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        for size in range(LONGEST_RUN, 0, -1):
-            found = [self.model.runs[run] for run in _runs(word, size) if run in self.model.runs]
-            if found:
-                self.table[place] = self.model.run_table[found].mean(axis=0)
-                break
-        return place
+        if found:
+            sizes = np.array(counts)
+            some = np.flatnonzero(sizes)
+            starts = (np.cumsum(sizes) - sizes)[some]
+            self.table[first + some] = np.add.reduceat(self.model.run_table[found], starts, axis=0) / sizes[some, None]
 
     def score(self, text: str | None) -> tuple[str, float]:
         # signs such as "½" may stand in words, but are no letters
@@ -123,7 +131,8 @@ class _Rows(dict):
             return UNDETERMINED, 0.0
         if len(self) > len(self.model.words) + self.REMEMBERED:
             self.restart()
-        places = [self[word] for word in words]  # may grow the table
+        self.add([word for word in set(words) if word not in self])
+        places = [self[word] for word in words]
         sums = self.table[places].sum(axis=0, dtype="float64")
         # the share of the best language, as if the text had ten words at most
         odds = np.exp((sums - sums.max()) * min(1.0, 10 / len(words)))
