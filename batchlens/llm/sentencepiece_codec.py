@@ -17,16 +17,19 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Distinct words remembered by a Python process; beyond that the memory starts anew.
-REMEMBERED = 120_000
+#: Distinct words after which a Python process starts a new memory and keeps only the one before it.
+REMEMBERED = 100_000
 #: Characters encoded together, and texts looked at together.
 MATRIX_CHARS, TEXTS = 1 << 20, 256
 
+#: Leading bits of a hash that lead to the few pieces it may stand for.
+FIRST_BITS = 17
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
@@ -44,7 +47,7 @@ class _Matrix:
     def __init__(self, words: list[str]):
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1)
         self.width = codes.shape[1]
-        sums = np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, self.width), axis=1, dtype=np.uint64)
+        sums = np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, self.width + 1)[1:], axis=1, dtype=np.uint64)
         self.sums = np.concatenate([np.zeros((len(words), 1), np.uint64), sums], axis=1)
         self.inverse = _powers(_INVERSE, self.width + 1)
 
@@ -67,16 +70,23 @@ class PieceCodec:
         keys = np.array([_Matrix([piece]).hashes(0, 0, len(piece)) for piece in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(plain)[order]
+        # where the keys begin that share their first bits, and how many do at most
+        self.first = np.searchsorted(self.keys, np.arange(1 << FIRST_BITS, dtype=np.uint64) << np.uint64(64 - FIRST_BITS)).astype(np.int32)
+        self.most = int(np.diff(self.first, append=len(self.keys)).max())
         self.scores = np.array([library.get_score(i) for i in plain])[order]
         self.longest = max(map(len, pieces))
         self.merges = bool((self.scores == np.round(self.scores)).all())
         self.text = {i: library.id_to_piece(i).replace(SPACE, " ").encode() for i in plain} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text |= {i: b"" for i in every if library.is_control(i)} | {self.unknown: " ⁇ ".encode()}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of pieces with these hashes, and whether there are any."""
-        places = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        last = len(self.keys) - 1
+        places = np.minimum(self.first[hashes >> np.uint64(64 - FIRST_BITS)], last)
+        for _ in range(self.most - 1):
+            places = np.minimum(places + (self.keys[places] < hashes), last)
         return places, self.keys[places] == hashes
 
     def _merged(self, words: _Matrix, count: int) -> np.ndarray:
@@ -96,8 +106,7 @@ class PieceCodec:
             worth[rows[found], start[found]] = self.scores[places[found]]
 
         rows = np.arange(count)
-        for start in range(width - 1):
-            weigh(rows, np.full(count, start))
+        weigh(np.repeat(rows, width - 1), np.tile(np.arange(width - 1), count))
         while len(rows):
             best = worth[rows].argmax(axis=1)
             going = worth[rows, best] > -np.inf
@@ -106,9 +115,8 @@ class PieceCodec:
             after = ends[rows, gone]
             ends[rows, best], ends[rows, gone], worth[rows, gone] = after, 0, -np.inf
             before[rows, after] = best
-            weigh(rows, best)
             led = best > 0
-            weigh(rows[led], before[rows[led], best[led]])
+            weigh(np.concatenate([rows, rows[led]]), np.concatenate([best, before[rows[led], best[led]]]))
         return ends
 
     def _best_paths(self, words: _Matrix, count: int) -> np.ndarray:
@@ -145,10 +153,9 @@ class PieceCodec:
                 places, found = self._find(matrix.hashes(rows, starts, ends[rows, starts]))
                 ids = np.where(found, self.ids[places], -1).astype("<i4")
                 bounds = np.searchsorted(rows, np.arange(len(some) + 1)).tolist()
-                packed, whole = ids.tobytes(), np.add.reduceat(~found, bounds[:-1]) == 0
-                for k, word in enumerate(some):
-                    a, b = bounds[k], bounds[k + 1]
-                    self.known[word] = packed[4 * a : 4 * b] if whole[k] else self._with_bytes(word, starts[a:b], ids[a:b])
+                packed, whole = ids.tobytes(), (np.add.reduceat(~found, bounds[:-1]) == 0).tolist()
+                for word, a, b, plain in zip(some, bounds, bounds[1:], whole, strict=False):
+                    self.known[word] = packed[4 * a : 4 * b] if plain else self._with_bytes(word, starts[a:b], ids[a:b])
 
     def _with_bytes(self, word: str, starts: np.ndarray, ids: np.ndarray) -> bytes:
         """Spell unknown characters in bytes, if the model has these."""
@@ -162,8 +169,11 @@ class PieceCodec:
         """Ids of every text; none for a null or empty one."""
         split = [_words(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn({word for words in split for word in words if word not in self.known})
+            self.known, self.older = {}, self.known
+        missing = {word for words in split for word in words if word not in self.known}
+        again = missing & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        self._learn(missing - again)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -177,15 +187,33 @@ def codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """A few rows at a time, so that no task holds the texts and ids of a whole batch as Python objects."""
+    return (batch.slice(k, TEXTS) for batch in batches for k in range(0, len(batch), TEXTS))
+
+
+def encode_batches(batches: Iterable[pa.Array], model: bytes) -> Iterator[pa.Array]:
+    """The ids of all texts in order, in arrays of a few rows."""
+    encode = codec(model).encode
+    for some in _slices(batches):
+        ids = encode(some.to_pylist())
+        yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+
+
+def decode_batches(batches: Iterable[pa.Array], model: bytes) -> Iterator[pa.Array]:
+    """The texts of all rows of ids in order, in arrays of a few rows."""
+    decode = codec(model).decode
+    for some in _slices(batches):
+        yield pa.array([decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in some], pa.string())
+
+
 def encode_pieces(documents: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``documents`` with ``piece_ids``, an array of ids; it is empty for a null or empty text."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = codec(shared.value).encode
-        for batch in batches:
-            yield pd.Series([ids for k in range(0, len(batch), TEXTS) for ids in encode(batch.iloc[k : k + TEXTS].tolist())], dtype=object)
+    @F.arrow_udf("array<int>")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_batches(batches, shared.value)
 
     return documents.withColumn("piece_ids", of(text))
 
@@ -194,9 +222,8 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "piece_ids") -> D
     """``encoded`` with ``decoded``, the text of its ids; null for null."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def of(column: pd.Series) -> pd.Series:
-        decode = codec(shared.value).decode
-        return pd.Series([None if row is None else decode(row.tolist()) for row in column], dtype=object)
+    @F.arrow_udf("string")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return decode_batches(batches, shared.value)
 
     return encoded.withColumn("decoded", of(ids))

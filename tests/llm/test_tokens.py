@@ -4,12 +4,13 @@ import io
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from batchlens.llm import packing, token_files
-from batchlens.llm.sentencepiece_codec import PieceCodec, decode_pieces, encode_pieces
+from batchlens.llm.sentencepiece_codec import TEXTS, PieceCodec, decode_batches, decode_pieces, encode_batches, encode_pieces
 from batchlens.llm.word_tokens import encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -75,6 +76,24 @@ def test_pieces_of_null_texts(spark):
     assert [(r["piece_ids"] == [], r["decoded"]) for r in found] == [(True, ""), (False, "hello there")]
 
 
+def test_large_batches_pass_a_few_rows_at_a_time():
+    texts = [None if k % 7 == 0 else f"text {k} é" for k in range(2 * TEXTS + 5)]
+    ids = list(encode_batches([pa.array(texts, pa.string())], _model()))
+    assert [len(some) for some in ids] == [TEXTS, TEXTS, 5]
+    decoded = list(decode_batches([pa.concat_arrays([*ids, pa.array([None], ids[0].type)])], _model()))
+    assert [len(some) for some in decoded] == [TEXTS, TEXTS, 6]
+    assert [text for some in decoded for text in some.to_pylist()] == [*(text or "" for text in texts), None]
+
+
+def test_words_stay_right_when_older_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr("batchlens.llm.sentencepiece_codec.REMEMBERED", 3)
+    own, fresh = PieceCodec(_model()), PieceCodec(_model())
+    for text in ("a b c d", "a e", "f g h i", "a b e f", "j k l m", "a j"):
+        assert own.encode([text])[0].tolist() == fresh.encode([text])[0].tolist()
+        assert len(own.known) + len(own.older) <= 12
+        fresh.known, fresh.older = {}, {}
+
+
 @given(st.integers(1, 32), st.integers(0, 300), st.randoms())
 @settings(max_examples=60, deadline=None)
 def test_packed_ids_come_back(bits, count, draw):
